@@ -56,18 +56,32 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    An unset setting is an error: a machine-local folder would not survive the
-    loss of an executor, so the jobs never invent one.
+    On a cluster an unset setting is an error: a machine-local folder would
+    not survive the loss of an executor, so the jobs never invent one. Only a
+    local-mode session without the setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="contentlake-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
+def materialize(df):
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
+
+    Later reads see exactly the checkpointed partitions, so results that
+    depend on partition contents (such as per-partition offsets) stay
+    consistent even when tasks are retried.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path below the shared checkpoint folder for one run's tables."""
     base = checkpoint_root(spark).rstrip("/")
