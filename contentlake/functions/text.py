@@ -46,7 +46,7 @@ def split_last_space(col: Column) -> tuple[Column, Column]:
     s = F.coalesce(trim_spaces(col), F.lit(""))
     last = F.substring_index(s, " ", -1)
     has_space = F.instr(s, " ") > 0
-    first = F.when(has_space, F.expr("substring")(s, F.lit(1), F.length(s) - F.length(last) - 1))
+    first = F.when(has_space, F.substr(s, F.lit(1), F.length(s) - F.length(last) - 1))
     return F.coalesce(first, F.lit("")), last
 
 
@@ -55,7 +55,7 @@ def split_first_space(col: Column) -> tuple[Column, Column]:
     s = F.coalesce(trim_spaces(col), F.lit(""))
     pos = F.instr(s, " ")
     first = F.when(pos > 0, F.substring_index(s, " ", 1)).otherwise(F.lit(""))
-    last = F.when(pos > 0, F.expr("substring")(s, pos + 1, F.length(s))).otherwise(s)
+    last = F.when(pos > 0, F.substr(s, pos + 1, F.length(s))).otherwise(s)
     return first, last
 
 

@@ -166,3 +166,67 @@ def run_user_page_access(spark: SparkSession, root: str) -> DataFrame:
                                   "document_groups", "site_content"))
     return user_page_access(t["platform_users"], t["cms_users"], t["role_members"],
                             t["documentgroup_names"], t["document_groups"], t["site_content"])
+
+
+# ---------------------------------------------------------------- role and membership changes
+
+def _drop_grants(groups: DataFrame, gone: DataFrame) -> DataFrame:
+    """Document groups with the grants of the ``gone`` roles (``realm, id``) removed, order kept.
+
+    Grants are exploded with their position, anti-joined with the deleted
+    roles and gathered back per group, so neither side has to fit in memory.
+    """
+    g = groups.select("id", F.posexplode_outer("grants").alias("__pos", "__g"))
+    dead = gone.select(F.col("realm").alias("__r"), F.col("id").alias("__role")).distinct()
+    kept = (g.join(dead, (F.col("__g.realm") == F.col("__r")) & (F.col("__g.role") == F.col("__role")), "left_anti"))
+    regrouped = (kept.groupBy("id")
+                 .agg(F.array_sort(F.collect_list(F.when(F.col("__g").isNotNull(),
+                                                         F.struct("__pos", "__g")))).alias("__l")))
+    new_grants = F.transform(F.col("__l"), lambda e: e["__g"])
+    others = [c for c in groups.columns if c not in ("id", "grants")]
+    return (groups.select("id", *others).join(regrouped, "id", "left")
+            .select("id", *others, F.coalesce(new_grants, F.array().cast(groups.schema["grants"].dataType))
+                    .alias("grants"))
+            .select(*groups.columns))
+
+
+# Which role dependants go with a deleted role, per realm: web memberships
+# cascade, manager memberships stay; grants of either realm go.
+MEMBERSHIPS_CASCADE = {"web": True, "mgr": False}
+
+
+def delete_roles(tables: dict[str, DataFrame], roles: DataFrame,
+                 memberships_cascade: dict[str, bool] = MEMBERSHIPS_CASCADE) -> dict[str, DataFrame]:
+    """Delete roles (``realm, id``) with their dependants along cascading relations.
+
+    Returns the remaining ``cms_roles``, ``role_members`` (memberships of a
+    realm whose relation does not cascade stay, unchanged) and
+    ``documentgroup_names`` without the deleted roles' grants. Deleting the
+    same roles again changes nothing.
+    """
+    gone = roles.select("realm", "id").distinct()
+    cascading = [r for r, c in memberships_cascade.items() if c]
+    dead_members = gone.where(F.col("realm").isin(cascading)).select("realm", F.col("id").alias("role"))
+    return {
+        "cms_roles": tables["cms_roles"].join(gone, ["realm", "id"], "left_anti"),
+        "role_members": tables["role_members"].join(dead_members, ["realm", "role"], "left_anti"),
+        "documentgroup_names": _drop_grants(tables["documentgroup_names"], gone),
+    }
+
+
+def change_memberships(tables: dict[str, DataFrame], add: DataFrame, remove: DataFrame) -> dict[str, DataFrame]:
+    """Add and remove role memberships in bulk.
+
+    ``add`` holds ``realm, role, member``: applied only when the account and
+    the role exist in that same realm and the membership is new; each new
+    membership gets an id above every id in use. ``remove`` rows delete every
+    membership matching all of their columns. Returns ``role_members`` and
+    ``rejected`` (adds whose account or role is not in the realm).
+    """
+    from contentlake.operators.changes import change_links
+    acc = tables["cms_users"].select("realm", F.col("id").alias("member")).distinct()
+    roles = tables["cms_roles"].select("realm", F.col("id").alias("role")).distinct()
+    req = add.select("realm", "role", "member")
+    eligible = req.join(acc, ["realm", "member"], "left_semi").join(roles, ["realm", "role"], "left_semi")
+    out = change_links(tables["role_members"], req, remove, eligible, ["realm", "role", "member"])
+    return {"role_members": out["links"], "rejected": out["rejected"]}

@@ -226,7 +226,7 @@ def link_table(tables: dict[str, DataFrame], refs: DataFrame, site_url: str, bas
     r = refs.select(F.col(ref_col).alias("ref"))
     external = F.col("ref").rlike("^[A-Za-z][A-Za-z0-9+.-]*://")
     under_base = F.col("ref").startswith(base_path)
-    rest = F.regexp_replace(F.expr("substring")(F.col("ref"), F.lit(len(base_path) + 1), F.lit(1 << 30)), "^/", "")
+    rest = F.regexp_replace(F.substr(F.col("ref"), F.lit(len(base_path) + 1), F.lit(1 << 30)), "^/", "")
     looked = lookup_pages(tables, r.where(~external & ~under_base).select(F.col("ref").alias("selector")), (False,))
     aliases = tables["site_content"].select(F.col("id").alias("__id"), F.col("alias").alias("__alias"))
     page_url = (looked.join(aliases, F.col("page_id") == F.col("__id"), "left")
