@@ -230,3 +230,20 @@ def change_memberships(tables: dict[str, DataFrame], add: DataFrame, remove: Dat
     eligible = req.join(acc, ["realm", "member"], "left_semi").join(roles, ["realm", "role"], "left_semi")
     out = change_links(tables["role_members"], req, remove, eligible, ["realm", "role", "member"])
     return {"role_members": out["links"], "rejected": out["rejected"]}
+
+
+def accounts_reaching_groups(cms_users: DataFrame, role_members: DataFrame, groups: DataFrame,
+                             group_ids: DataFrame) -> DataFrame:
+    """Accounts (``realm, id, username``) holding a role granted one of ``group_ids`` (``id``), once each.
+
+    The path account -> membership -> grant is reduced to distinct keys at
+    each hop and applied with semi-joins, so an account in many such roles
+    is never repeated.
+    """
+    roles = (role_groups(groups).join(group_ids.select(F.col("id").alias("documentgroup_id")).distinct(),
+                                      "documentgroup_id", "left_semi")
+             .select("realm", "role").distinct())
+    members = (role_members.select("realm", "role", F.col("member").alias("id"))
+               .join(roles, ["realm", "role"], "left_semi").select("realm", "id").distinct())
+    return (cms_users.select("realm", "id", "username").distinct()
+            .join(members, ["realm", "id"], "left_semi"))

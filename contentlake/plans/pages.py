@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import name_key, slugify
@@ -366,11 +366,13 @@ def register_templates(tables: dict[str, DataFrame], markers: Sequence[str] = CA
                .distinct())
     new = cand.join(present, "marker", "left_anti")
     start = max_value(tables["site_templates"], "id")
-    new = new.withColumn("template_id", (F.lit(start) + F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("ord"))).cast("long"))
-    attrs = (name_dictionary(tables["site_tmplvars"]).where(F.col("name").isin(list(PAGE_ATTRIBUTES)))
-             .select("tmplvar_id"))
-    return new.join(F.broadcast(attrs), how="cross").select("marker", "tmplvar_id", "template_id")
+    # New ids follow the current maximum in marker order. The window runs over
+    # the candidate list, a literal of a few entries, never over data rows.
+    new = new.withColumn("template_id", (F.lit(start) + F.dense_rank().over(Window.orderBy("ord"))).cast("long"))
+    names = F.array(*[F.lit(n) for n in PAGE_ATTRIBUTES])
+    links = new.select("marker", "template_id", F.explode(names).alias("name"))
+    attrs = name_dictionary(tables["site_tmplvars"]).select("name", "tmplvar_id")
+    return links.join(attrs, "name").select("marker", "tmplvar_id", "template_id")
 
 
 def run_register_templates(spark: SparkSession, root: str) -> DataFrame:
@@ -396,3 +398,87 @@ def delete_pages(tables: dict[str, DataFrame], selectors: DataFrame, hard: bool
             hits, F.col("contentid") == F.col("__gone"), "left_anti"),
         "document_groups": tables["document_groups"].join(hits, F.col("document") == F.col("__gone"), "left_anti"),
     }
+
+
+# ---------------------------------------------------------------- edits, filters and listings
+
+def publish_roots(pages: DataFrame) -> DataFrame:
+    """Unpublished top-level pages become published and visible in menus; nothing is inserted.
+
+    Returns ``id, published, hidemenu, updated``; a rerun updates nothing more.
+    """
+    from contentlake.operators.changes import update_where
+    cond = (F.col("parent") == 0) & (F.col("published") == 0)
+    out = update_where(pages, cond, {"published": 1, "hidemenu": 0}, "updated")
+    return out.select("id", "published", "hidemenu", "updated")
+
+
+def run_update_where(spark: SparkSession, root: str) -> DataFrame:
+    return publish_roots(read_tables(spark, root, ("site_content",))["site_content"])
+
+
+# Apps whose pages the platform ships itself and that are left out of migrations.
+SYSTEM_APPS = ("base.Core", "base.ActionTest", "base.CmsBridge")
+
+
+def exclude_app_pages(tables: dict[str, DataFrame], apps: Sequence[str] = SYSTEM_APPS,
+                      keep_null: bool = True) -> DataFrame:
+    """Pages whose app (single page-app value, lower-cased) is not one of the given apps' oids.
+
+    ``keep_null`` keeps pages without an app value (missing or repeated).
+    The excluded oids are a small table joined by an anti-join.
+    """
+    from contentlake.operators.relations import exclude_values
+    p = pages_with_attributes(tables, ["id"]).select("id", F.lower(F.col("app_uid")).alias("app_uid"))
+    oids = tables["platform_apps"].where(F.col("app_alias").isin(list(apps))).select(F.lower("oid").alias("oid"))
+    return exclude_values(p, F.col("app_uid"), oids, keep_null)
+
+
+def run_exclude_values(spark: SparkSession, root: str) -> DataFrame:
+    return exclude_app_pages(read_tables(spark, root, CATALOG_TABLES + ("platform_apps",)))
+
+
+def filter_pages(pages: DataFrame, title_contains: str | None = None, published: int | None = None,
+                 templates: Sequence[int] | None = None) -> DataFrame:
+    """Pages meeting every given condition; an absent condition is skipped, NULL fails one.
+
+    The title filter is a case-insensitive substring test.
+    """
+    from contentlake.operators.relations import contains_ci, filter_rows
+    conds = [
+        contains_ci(F.col("pagetitle"), title_contains) if title_contains is not None else None,
+        (F.col("published") == published) if published is not None else None,
+        F.col("template").isin(list(templates)) if templates is not None else None,
+    ]
+    return filter_rows(pages, conds, "and").select("id", "pagetitle")
+
+
+def run_filter_rows(spark: SparkSession, root: str) -> DataFrame:
+    pages = read_tables(spark, root, ("site_content",))["site_content"]
+    return filter_pages(pages, title_contains="ros", published=1, templates=(1, 2, 3))
+
+
+def _sort_keys() -> list[Column]:
+    return [F.col("parent").asc_nulls_first(), F.col("menuindex").asc_nulls_first()]
+
+
+def page_list(pages: DataFrame, offset: int, limit: int | None) -> DataFrame:
+    """One page of the page list ordered by parent, menu index and id: ``id, position``."""
+    from contentlake.operators.relations import paginate
+    return paginate(pages.select("id", "parent", "menuindex"), _sort_keys(), ["id"], offset, limit) \
+        .select("id", "position")
+
+
+def run_paginate(spark: SparkSession, root: str) -> DataFrame:
+    return page_list(read_tables(spark, root, ("site_content",))["site_content"], offset=100, limit=50)
+
+
+def template_by_name(requests: DataFrame, templates: DataFrame, fallback: int = 1) -> DataFrame:
+    """Template id of each ``id, requested`` name: the match when exactly one template has that
+    exact name, else ``fallback``.
+    """
+    from contentlake.operators.relations import lookup_or_default
+    out = lookup_or_default(requests.select("id", "requested"), F.col("requested"), templates,
+                            F.col("templatename"), "id", fallback, "template_id")
+    return out.select("id", "requested", F.col("template_id").cast("long").alias("template_id"),
+                      "fallback_used")
