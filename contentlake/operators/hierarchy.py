@@ -7,11 +7,10 @@ node jumps to the node its current target had reached, so chains of length
 ``n`` resolve in about ``log2(n)`` rounds of one self-join each, with no
 limit on the chain length.
 
-Cycle detection is exact. A node whose walk terminates becomes resolved
-within ``log2`` rounds; as long as some unresolved node has a resolved
-immediate successor, more nodes can resolve. When none has, every remaining
-node's successor is itself unresolved forever, so all remaining nodes lie on
-or lead into a cycle.
+Cycle detection is exact: a walk of length ``L`` resolves within
+``ceil(log2(L)) + 1`` rounds, and a walk that terminates visits each node at
+most once, so after that many rounds for ``L`` = the number of nodes every
+node still open lies on or leads into a cycle.
 
 Each round's state is checkpointed to the shared checkpoint folder, which
 cuts the lineage of the loop and lets a lost executor recompute one round
@@ -20,13 +19,24 @@ instead of the whole walk.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlake.session import materialize
 
 
-def walk_to_end(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _settled(state: DataFrame) -> bool:
+    """True when no open node can still resolve: none is open, or none has a resolved successor."""
+    open_rows = state.where(F.col("status").isNull())
+    if open_rows.isEmpty():
+        return True
+    resolved = state.where(F.col("status").isNotNull()).select(F.col("id").alias("__r"))
+    return open_rows.join(resolved, F.col("nxt") == F.col("__r"), "left_semi").isEmpty()
+
+
+def walk_to_end(steps: DataFrame) -> DataFrame:
     """Resolve walks without recording paths.
 
     ``steps`` has ``id`` (long), ``nxt`` (the successor, NULL when the walk
@@ -35,8 +45,13 @@ def walk_to_end(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
     Returns ``id, final, hops, status``: ``final`` is the node where the walk
     stopped (NULL unless the status is ``ok``), ``hops`` the number of edges
     followed, and ``status`` the stopping node's ``end`` or ``cycle`` (with
-    NULL ``hops``). ``max_rounds`` only guards against runaway loops; it is
-    far above what any real chain needs (2**64 steps).
+    NULL ``hops``).
+
+    A walk of length ``L`` resolves within ``ceil(log2(L)) + 1`` rounds and
+    no terminating walk is longer than the number of nodes, so nodes still
+    open after that many rounds lie on or lead into a cycle. The loop also
+    stops early once no open node's immediate successor is resolved: from
+    then on none can resolve. Each round is one join and one checkpoint.
     """
     base = steps.select("id", "nxt", "end")
     state = base.select(
@@ -46,35 +61,30 @@ def walk_to_end(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("nxt").isNull() & (F.col("end") == "ok"), F.col("id")).alias("final"),
         F.when(F.col("nxt").isNull(), F.col("end")).alias("status"))
     state = materialize(state)
-    for _ in range(max_rounds):
-        if state.where(F.col("status").isNull()).isEmpty():
+    total = state.count()
+    bound = max(1, math.ceil(math.log2(total + 1))) + 1
+    for _ in range(bound):
+        if _settled(state):
             break
+        # One join over all nodes: resolved nodes have no jump and pass through unchanged,
+        # so the partitioning stays that of one join instead of growing with a union.
         tgt = state.select(F.col("id").alias("__t"), F.col("jump").alias("__tj"), F.col("hops").alias("__th"),
                            F.col("final").alias("__tf"), F.col("status").alias("__ts"))
-        open_rows = state.where(F.col("status").isNull())
-        done_rows = state.where(F.col("status").isNotNull())
-        stepped = open_rows.join(tgt, F.col("jump") == F.col("__t"), "left").select(
+        j = state.join(tgt, F.col("jump") == F.col("__t"), "left")
+        is_open = F.col("status").isNull()
+        state = materialize(j.select(
             "id", "nxt",
-            F.when(F.col("__ts").isNull(), F.col("__tj")).alias("jump"),
-            (F.col("hops") + F.col("__th")).alias("hops"),
-            F.col("__tf").alias("final"),
-            F.col("__ts").alias("status"))
-        state = materialize(done_rows.unionByName(stepped))
-        still = state.where(F.col("status").isNull())
-        resolved = state.where(F.col("status").isNotNull()).select(F.col("id").alias("__r"))
-        if still.isEmpty():
-            break
-        if still.join(resolved, F.col("nxt") == F.col("__r"), "left_semi").isEmpty():
-            state = state.select(
-                "id", "nxt", "jump",
-                F.when(F.col("status").isNull(), F.lit(None).cast("long")).otherwise(F.col("hops")).alias("hops"),
-                "final",
-                F.coalesce(F.col("status"), F.lit("cycle")).alias("status"))
-            break
-    return state.select("id", "final", F.col("hops").cast("int").alias("hops"), "status")
+            F.when(is_open & F.col("__ts").isNull(), F.col("__tj")).alias("jump"),
+            F.when(is_open, F.col("hops") + F.col("__th")).otherwise(F.col("hops")).alias("hops"),
+            F.when(is_open, F.col("__tf")).otherwise(F.col("final")).alias("final"),
+            F.when(is_open, F.col("__ts")).otherwise(F.col("status")).alias("status")))
+    cyc = F.col("status").isNull()
+    return state.select("id", "final",
+                        F.when(cyc, F.lit(None)).otherwise(F.col("hops")).cast("int").alias("hops"),
+                        F.coalesce(F.col("status"), F.lit("cycle")).alias("status"))
 
 
-def walk_paths(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
+def walk_paths(steps: DataFrame) -> DataFrame:
     """Resolve walks and record the nodes visited.
 
     Same input as ``walk_to_end``. Returns ``id, path, status`` where
@@ -92,22 +102,25 @@ def walk_paths(steps: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("nxt").isNull(), F.col("end"))
         .when(F.col("nxt") == F.col("id"), F.lit("cycle")).alias("status"))
     state = materialize(state)
-    for _ in range(max_rounds):
+    total = state.count()
+    bound = max(1, math.ceil(math.log2(total + 1))) + 1
+    for _ in range(bound):
         if state.where(F.col("status").isNull()).isEmpty():
             break
         tgt = state.select(F.col("id").alias("__t"), F.col("jump").alias("__tj"),
                            F.col("path").alias("__tp"), F.col("status").alias("__ts"))
-        open_rows = state.where(F.col("status").isNull())
-        done_rows = state.where(F.col("status").isNotNull())
-        j = open_rows.join(tgt, F.col("jump") == F.col("__t"), "left")
+        j = state.join(tgt, F.col("jump") == F.col("__t"), "left")
+        is_open = F.col("status").isNull()
         newpath = F.concat(F.col("path"), F.col("__tp"))
         looped = F.array_contains(newpath, F.col("id")) | (F.size(F.array_distinct(newpath)) < F.size(newpath))
-        stepped = j.select(
+        state = materialize(j.select(
             "id",
-            F.when(F.col("__ts").isNull(), F.col("__tj")).alias("jump"),
-            newpath.alias("path"),
-            F.when(looped | (F.col("__ts") == "cycle"), F.lit("cycle")).otherwise(F.col("__ts")).alias("status"))
-        state = materialize(done_rows.unionByName(stepped))
+            F.when(is_open & F.col("__ts").isNull(), F.col("__tj")).alias("jump"),
+            F.when(is_open, newpath).otherwise(F.col("path")).alias("path"),
+            F.when(~is_open, F.col("status"))
+            .when(looped | (F.col("__ts") == "cycle"), F.lit("cycle"))
+            .otherwise(F.col("__ts")).alias("status")))
+    state = state.withColumn("status", F.coalesce(F.col("status"), F.lit("cycle")))
     cut = F.expr("slice(path, 1, coalesce(array_position(path, id), "
                  "size(path) + 1) - 1)")
     trimmed = F.when(F.col("status") == "cycle", _dedupe_prefix(cut)).otherwise(F.col("path"))

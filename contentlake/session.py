@@ -79,7 +79,13 @@ def materialize(df):
     consistent even when tasks are retried.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so the eager checkpoint writes what its count computed
+    # instead of computing the plan a second time.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
