@@ -18,21 +18,33 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET = 1 << 16
 
 
-def prior_max(df: DataFrame, group: Sequence[str], order: str, value: Column, name: str,
-              inclusive: bool = False, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
-    """Add ``name``: the maximum of ``value`` over the rows of the same group that come before
-    this one in ``order`` (and this row too when ``inclusive``); NULL when there are none.
+def prior_agg(df: DataFrame, group: Sequence[str], order: str, value: Column, name: str,
+              how: str = "max", inclusive: bool = False, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add ``name``: the ``how`` (``max`` or ``sum``) of ``value`` over the rows of the same group
+    that come before this one in ``order`` (and this row too when ``inclusive``); NULL when
+    there are none.
 
     ``order`` must be an integer column with distinct values inside a group.
     """
+    agg = {"max": F.max, "sum": F.sum}[how]
     g = list(group)
     x = df.withColumn("__v", value).withColumn("__b", F.floor(F.col(order) / bucket_size))
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*g, "__b").orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-    x = x.withColumn("__local", F.max("__v").over(w))
-    buckets = x.groupBy(*g, "__b").agg(F.max("__v").alias("__bmax"))
+    x = x.withColumn("__local", agg("__v").over(w))
+    buckets = x.groupBy(*g, "__b").agg(agg("__v").alias("__bagg"))
     wb = Window.partitionBy(*g).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = buckets.withColumn("__before", F.max("__bmax").over(wb)).select(*g, "__b", "__before")
+    carry = buckets.withColumn("__before", agg("__bagg").over(wb)).select(*g, "__b", "__before")
     out = x.join(carry, [*g, "__b"], "left")
-    return (out.withColumn(name, F.greatest(F.col("__local"), F.col("__before")))
-            .drop("__v", "__b", "__local", "__before"))
+    if how == "max":
+        combined = F.greatest(F.col("__local"), F.col("__before"))
+    else:
+        both_null = F.col("__local").isNull() & F.col("__before").isNull()
+        combined = F.when(~both_null, F.coalesce(F.col("__local"), F.lit(0)) + F.coalesce(F.col("__before"), F.lit(0)))
+    return out.withColumn(name, combined).drop("__v", "__b", "__local", "__before")
+
+
+def prior_max(df: DataFrame, group: Sequence[str], order: str, value: Column, name: str,
+              inclusive: bool = False, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
+    """``prior_agg`` with ``max``: the largest earlier value in the group."""
+    return prior_agg(df, group, order, value, name, "max", inclusive, bucket_size)
