@@ -313,7 +313,8 @@ def run_complete_duplicates(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- inheritance and templates
 
 def inherit_from_parent(tables: dict[str, DataFrame], requests: DataFrame, root_id: int = 0,
-                        default_template: int = 1, alias_col: str = "request_alias") -> DataFrame:
+                        default_template: int = 1, alias_col: str = "request_alias",
+                        keep: Sequence[str] = ()) -> DataFrame:
     """New pages take their parent by alias and inherit published, template and document groups.
 
     The parent is the single page carrying the alias (trimmed,
@@ -330,13 +331,13 @@ def inherit_from_parent(tables: dict[str, DataFrame], requests: DataFrame, root_
     single = by_alias.where(F.col("__n") == 1)
     groups = (tables["document_groups"].groupBy(F.col("document").alias("__gid"))
               .agg(F.array_sort(F.collect_set("document_group")).alias("__groups")))
-    r = requests.select(F.col(alias_col).alias("request_alias"))
+    r = requests.select(F.col(alias_col).alias("request_alias"), *keep)
     j = (r.join(single, name_key(F.col("request_alias")) == F.col("__k"), "left")
          .join(groups, F.col("__id") == F.col("__gid"), "left"))
     found = F.col("__id").isNotNull()
     tpl = F.when(found & (F.col("__tpl") != 0), F.col("__tpl")).otherwise(F.lit(default_template))
     empty = F.array().cast("array<bigint>")
-    return j.select("request_alias",
+    return j.select("request_alias", *keep,
                     F.when(found, F.col("__id")).otherwise(F.lit(root_id)).cast("long").alias("parent_id"),
                     F.when(found, F.col("__pub")).otherwise(F.lit(0)).cast("int").alias("published"),
                     tpl.cast("long").alias("template"),
