@@ -169,15 +169,44 @@ def upgrade_tables(tables: dict[str, DataFrame], rules: tuple[Rule, ...] | None
 UPGRADE_TABLES = ("site_content", "site_tmplvars", "site_tmplvar_contentvalues", "platform_apps", "cms_users")
 
 
-def write_upgrade(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Upgrade the snapshot at ``root`` and write the three upgraded tables under ``target``."""
+UPGRADE_SCRIPT = "legacy body rewrites, app alias remap, JSON editor for managers"
+
+
+def upgrade_log_rows(report: DataFrame, script: str = UPGRADE_SCRIPT) -> DataFrame:
+    """Migration log rows for an upgrade report: one applied migration per upgraded table."""
+    from contentlake.sources.files import MIGRATION_LOG
+    return report.select(
+        F.concat(F.lit("upgrade_"), F.col("table_name")).alias("migration_name"),
+        F.localtimestamp().alias("up_datetime"), F.lit(script).alias("up_script"),
+        F.format_string("%d of %d rows changed", F.col("rows_changed"), F.col("rows_read")).alias("up_result"),
+        F.lit(0).alias("is_down"), F.lit(None).cast("timestamp_ntz").alias("down_datetime"),
+        F.lit(None).cast("string").alias("down_script"), F.lit(None).cast("string").alias("down_result"),
+    ).select(*[F.col(f.name).cast(f.dataType) for f in MIGRATION_LOG])
+
+
+def write_upgrade(spark: SparkSession, root: str, target: str, log: str | None = None) -> DataFrame:
+    """Upgrade the snapshot at ``root`` and write the three upgraded tables under ``target``.
+
+    With ``log`` the run is appended to the migration log table there.
+    """
     tables = read_tables(spark, root, UPGRADE_TABLES)
     upgraded, report = upgrade_tables(tables)
     for n, df in upgraded.items():
         write_table(df, f"{target}/{n}", "overwrite", inputs=[root])
+    report = report.cache()
+    if log:
+        write_table(upgrade_log_rows(report), log, "append", inputs=[root])
     return report
 
 
+def run_migration_log_report(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrade the snapshot into a fresh folder, log the run and report the migration log."""
+    from contentlake.sources.files import MIGRATION_LOG, migration_log_report
+    base = scratch_path(spark, "upgrade")
+    write_upgrade(spark, root, f"{base}/tables", log=f"{base}/migration_log")
+    return migration_log_report(spark.read.schema(MIGRATION_LOG).parquet(f"{base}/migration_log"))
+
+
 def run_upgrade_tables(spark: SparkSession, root: str) -> DataFrame:
     return upgrade_tables(read_tables(spark, root, UPGRADE_TABLES))[1]
 
