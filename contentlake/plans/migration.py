@@ -26,6 +26,7 @@ from contentlake.operators.attributes import name_dictionary
 from contentlake.operators.changes import insert_ignore
 from contentlake.plans.catalog import (CATALOG_TABLES, alias_index, do_update_flag,
                                        pages_with_attributes, split_position)
+from contentlake.session import materialize
 from contentlake.sources.tables import read_tables
 
 # Layout file markers in template bodies and the platform template each one
@@ -129,61 +130,85 @@ class MigrationResult:
     dropped: DataFrame
 
 
-def migrate_pages(tables: dict[str, DataFrame], options: MigrationOptions = MigrationOptions()
-                  ) -> MigrationResult:
-    """Legacy pages as platform page rows keyed by UID, plus the dropped pages with a reason.
+def template_targets(templates: DataFrame, rules: Sequence[tuple[str, str]] = TEMPLATE_RULES) -> DataFrame:
+    """``id, template_oid`` of every layout template by the first marker rule its body matches."""
+    return templates.select("id", classify_rules(F.col("content"), rules).alias("template_oid"))
 
-    A page is dropped when its title is a service title, its UID is missing
-    or not ``0x`` + 32 hex digits, a metadata attribute is stored twice, its
-    app value is non-empty and not a UID or is an excluded app, or a lower id
-    carries the same UID. References resolve against all pages first.
+
+def migration_plan(tables: dict[str, DataFrame], options: MigrationOptions = MigrationOptions()) -> DataFrame:
+    """One narrow row per legacy page: its UID, resolved references and why it is dropped, if it is.
+
+    Page bodies and long texts are left out, so the attribute pivot and the
+    reference joins run over a small table that is built once and
+    checkpointed; ``winner`` marks the lowest id among kept pages sharing a UID.
     """
-    p = pages_with_attributes(tables)
-    apps = tables["platform_apps"]
-    excluded_oids = (apps.where(F.col("app_alias").isin(list(options.excluded_apps)))
-                     .select(F.lower("oid").alias("x_oid")).distinct())
+    attrs = pages_with_attributes(tables, ["id", "parent", "alias", "pagetitle", "template"])
+    base = materialize(attrs.select(
+        "id", "parent", "alias", "template", "uid", "app_uid", "replace_alias", "do_update", "default_position",
+        "tv_fault", F.coalesce(F.lower(F.col("pagetitle")).isin(list(options.excluded_titles)), F.lit(False))
+        .alias("excluded_title")))
 
-    # Per page UID for reference resolution: trimmed and lower-cased.
-    ref = p.select("id", "parent", "alias", clean_uid(F.col("uid")).alias("ref_uid"),
-                   "replace_alias", "default_position")
-    idx = alias_index(ref.withColumnRenamed("ref_uid", "uid"))
-    parent_lk = ref.select(F.col("id").alias("__pid"), F.col("ref_uid").alias("parent_oid"))
+    excluded_oids = (tables["platform_apps"].where(F.col("app_alias").isin(list(options.excluded_apps)))
+                     .select(F.lower("oid").alias("x_oid")).distinct())
+    ref = base.select("id", "alias", clean_uid(F.col("uid")).alias("uid"))
+    idx = alias_index(ref)
+    parent_lk = ref.select(F.col("id").alias("__pid"), F.col("uid").alias("parent_oid"))
     rep_lk = idx.select(F.col("alias_key").alias("__rk"), F.col("only_uid").alias("replace_page_oid"))
     dfl_lk = idx.select(F.col("alias_key").alias("__dk"), F.col("first_uid").alias("default_menu_parent_oid"))
+    templates = template_targets(tables["site_templates"], options.template_rules).select(
+        F.col("id").alias("__tid"), F.col("template_oid").alias("page_template_oid"))
 
-    own_uid = F.col("uid")
-    valid_own = own_uid.rlike("^0x[0-9a-fA-F]{32}$")
     app = F.col("app_uid")
     app_is_uid = app.rlike("^0x[0-9a-fA-F]{32}$")
-
-    templates = classify_templates(tables, options.template_rules).select(
-        F.col("id").alias("__tid"), F.col("template_oid").alias("page_template_oid"))
-
-    body = F.col("content")
-    for alias, new in options.body_overrides:
-        body = F.when(F.lower(F.col("alias")) == alias, F.lit(new)).otherwise(body)
-
-    _, dmi = split_position(F.col("default_position"))
-    x = (p.withColumn("__rk", name_key(F.col("replace_alias")))
+    x = (base.withColumn("__rk", name_key(F.col("replace_alias")))
          .withColumn("__dk", name_key(F.substring_index(F.col("default_position"), ":", 1)))
          .join(parent_lk, (F.col("parent") == F.col("__pid")) & (F.col("parent") > 0), "left")
          .join(rep_lk, "__rk", "left")
          .join(dfl_lk, "__dk", "left")
          .join(templates, F.col("template") == F.col("__tid"), "left")
          .join(excluded_oids, F.lower(app) == F.col("x_oid"), "left"))
-    x = map_audit_users(x, tables["cms_users"], tables["platform_users"])
-
-    reason = (F.when(F.lower(F.col("pagetitle")).isin(list(options.excluded_titles)), F.lit("excluded_title"))
+    reason = (F.when(F.col("excluded_title"), F.lit("excluded_title"))
               .when(F.col("uid").isNull(), F.lit("missing_uid"))
-              .when(~valid_own, F.lit("invalid_uid"))
+              .when(~F.col("uid").rlike("^0x[0-9a-fA-F]{32}$"), F.lit("invalid_uid"))
               .when(F.col("tv_fault"), F.lit("repeated_attribute"))
               .when(app.isNotNull() & (app != "") & ~app_is_uid, F.lit("invalid_app"))
               .when(F.col("x_oid").isNotNull(), F.lit("excluded_app")))
-    x = x.withColumn("drop_reason", reason).withColumn("oid", F.lower(own_uid))
+    _, dmi = split_position(F.col("default_position"))
+    plan = x.select("id", F.lower("uid").alias("oid"), reason.alias("reason"),
+                    F.when(app_is_uid, F.lower(app)).alias("app_oid"), "replace_page_oid",
+                    F.when(do_update_flag(F.col("do_update")), 1).otherwise(0).alias("auto_update_with_app"),
+                    "parent_oid", "page_template_oid", "default_menu_parent_oid",
+                    dmi.alias("default_menu_index"))
+    plan = materialize(plan)
+    winners = (plan.where(F.col("reason").isNull()).groupBy("oid").agg(F.min("id").alias("__win")))
+    return (plan.join(winners, "oid", "left")
+            .withColumn("reason", F.coalesce(F.col("reason"),
+                                             F.when(F.col("id") != F.col("__win"), F.lit("duplicate_uid"))))
+            .withColumn("winner", F.col("reason").isNull()).drop("__win"))
+
+
+def migrate_pages(tables: dict[str, DataFrame], options: MigrationOptions = MigrationOptions()
+                  ) -> MigrationResult:
+    """Legacy pages as platform page rows keyed by UID, plus the dropped pages with a reason.
 
-    rows = x.select(
-        "id", "drop_reason",
-        F.col("oid"),
+    A page is dropped when its title is a service title, its UID is missing
+    or not ``0x`` + 32 hex digits, a metadata attribute is stored twice, its
+    app value is non-empty and not a UID or is an excluded app, or a lower id
+    carries the same UID. References resolve against all pages first. Page
+    bodies are joined once, to the kept pages only.
+    """
+    plan = materialize(migration_plan(tables, options))
+    kept = plan.where("winner").drop("reason", "winner")
+    body = F.col("content")
+    for alias, new in options.body_overrides:
+        body = F.when(F.lower(F.col("alias")) == alias, F.lit(new)).otherwise(body)
+    pages = tables["site_content"].select(
+        "id", "pagetitle", "description", "introtext", "alias", "menuindex", "hidemenu", "content",
+        "createdon", "editedon", "createdby", "editedby", "published")
+    j = pages.join(kept, "id")
+    j = map_audit_users(j, tables["cms_users"], tables["platform_users"])
+    out = j.select(
+        "oid",
         F.left(F.col("pagetitle"), F.lit(50)).alias("name"),
         "description",
         F.col("introtext").alias("intro"),
@@ -191,30 +216,13 @@ def migrate_pages(tables: dict[str, DataFrame], options: MigrationOptions = Migr
         F.col("menuindex").alias("menu_index"),
         F.when(F.col("hidemenu") == 1, 0).otherwise(1).alias("menu_visible"),
         body.alias("content"),
-        F.when(app_is_uid, F.lower(app)).alias("app_oid"),
-        "replace_page_oid",
-        F.when(do_update_flag(F.col("do_update")), 1).otherwise(0).alias("auto_update_with_app"),
+        "app_oid", "replace_page_oid", "auto_update_with_app",
         F.timestamp_seconds("createdon").alias("created_on"),
         F.timestamp_seconds("editedon").alias("modified_on"),
-        "created_by_user_oid",
-        "modified_by_user_oid",
-        "parent_oid",
-        "page_template_oid",
-        "published",
-        "default_menu_parent_oid",
-        dmi.alias("default_menu_index"),
-    )
-    kept = rows.where(F.col("drop_reason").isNull())
-    winners = kept.groupBy("oid").agg(F.min("id").alias("__win"))
-    ranked = kept.join(winners, "oid")
-    out_cols = [c for c in rows.columns if c not in ("id", "drop_reason")]
-    pages = ranked.where(F.col("id") == F.col("__win")).select(*out_cols)
-    dup = (ranked.where(F.col("id") != F.col("__win"))
-           .select("id", "oid", F.lit("duplicate_uid").alias("reason")))
-    dropped = (rows.where(F.col("drop_reason").isNotNull())
-               .select("id", "oid", F.col("drop_reason").alias("reason"))
-               .unionByName(dup))
-    return MigrationResult(pages=pages, dropped=dropped)
+        "created_by_user_oid", "modified_by_user_oid", "parent_oid", "page_template_oid", "published",
+        "default_menu_parent_oid", "default_menu_index")
+    dropped = plan.where(~F.col("winner")).select("id", "oid", "reason")
+    return MigrationResult(pages=out, dropped=dropped)
 
 
 MIGRATION_TABLES = CATALOG_TABLES + ("site_templates", "cms_users", "platform_users", "platform_apps")
