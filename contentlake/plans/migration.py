@@ -23,7 +23,6 @@ from contentlake.functions.text import (LEGACY_BODY_RULES, Rule, apply_rules,
                                         escape_markup, name_key, route_content)
 from contentlake.functions.uids import ZERO_UID, clean_uid
 from contentlake.operators.attributes import name_dictionary
-from contentlake.operators.changes import insert_ignore
 from contentlake.plans.catalog import (CATALOG_TABLES, alias_index, do_update_flag,
                                        pages_with_attributes, split_position)
 from contentlake.session import materialize
@@ -233,24 +232,26 @@ def run_migrate_pages(spark: SparkSession, root: str) -> DataFrame:
     return migrate_pages(read_tables(spark, root, MIGRATION_TABLES)).pages
 
 
-def write_migrated_pages(spark: SparkSession, tables: dict[str, DataFrame], target: str,
-                         options: MigrationOptions = MigrationOptions()) -> dict[str, DataFrame]:
-    """Insert migrated pages into the page table at ``target``; oids already there are kept.
+def write_migrated_pages(spark: SparkSession, tables: dict[str, DataFrame], target: str, dropped_target: str,
+                         options: MigrationOptions = MigrationOptions()) -> int:
+    """Append migrated pages whose oid is not yet in the page table at ``target``.
 
-    The new table is written next to the old one and never over it, so a
-    failed run leaves the target as it was. Returns the new table and the
-    dropped pages.
+    Existing rows are never rewritten: only new oids are appended, so a
+    second run adds nothing. The dropped pages with their reasons are written
+    to ``dropped_target``. Returns the number of pages added.
     """
-    from contentlake.sources.sinks import path_exists, write_table
     from contentlake.schemas import PLATFORM_PAGE
+    from contentlake.sources.sinks import path_exists, write_table
 
     result = migrate_pages(tables, options)
+    new = result.pages
     if path_exists(spark, target):
-        existing = spark.read.schema(PLATFORM_PAGE).parquet(target)
-    else:
-        existing = spark.createDataFrame([], PLATFORM_PAGE)
-    merged = insert_ignore(existing, result.pages, key=["oid"], order=["oid"])
-    return {"pages": merged, "dropped": result.dropped}
+        existing = spark.read.schema(PLATFORM_PAGE).parquet(target).select("oid")
+        new = new.join(existing, "oid", "left_anti")
+    new = materialize(new.select(*[F.col(f.name).cast(f.dataType) for f in PLATFORM_PAGE]))
+    write_table(new, target, "append")
+    write_table(result.dropped, dropped_target, "overwrite")
+    return new.count()
 
 
 # ---------------------------------------------------------------- body jobs

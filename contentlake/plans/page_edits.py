@@ -49,7 +49,7 @@ def _attribute_ids(tmplvars: DataFrame) -> DataFrame:
             .select(names[F.col("name")].alias("column"), F.col("tmplvar_id").alias("tmplvarid")))
 
 
-def _attribute_rows(rows: DataFrame, tmplvars: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def attribute_rows(rows: DataFrame, tmplvars: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """``contentid, tmplvarid, value`` for the given columns of ``rows`` (``id`` plus those columns)."""
     stacked = rows.select(
         F.col("id").alias("contentid"),
@@ -138,7 +138,7 @@ def create_pages(tables: dict[str, DataFrame], definitions: DataFrame, root_id:
         now.alias("createdon"), F.lit(0).cast("long").alias("editedon"),
         F.lit(0).cast("long").alias("createdby"), F.lit(0).cast("long").alias("editedby"))
     new_pages = new_pages.select(*[F.col(f.name).cast(f.dataType) for f in SITE_CONTENT])
-    attr = _attribute_rows(numbered, tables["site_tmplvars"], DEFINITION_ATTRIBUTES)
+    attr = attribute_rows(numbered, tables["site_tmplvars"], DEFINITION_ATTRIBUTES)
     attr = append_ids(attr, ["contentid", "tmplvarid"], max_value(values, "id"), "id")
     group_rows = numbered.select(F.col("id").alias("document"), F.explode("groups").alias("document_group"))
     group_rows = append_ids(group_rows, ["document", "document_group"], max_value(links, "id"), "id")
@@ -211,7 +211,7 @@ def update_pages(tables: dict[str, DataFrame], definitions: DataFrame) -> dict[s
     new_pages = upd.select(*sel)
 
     values = tables["site_tmplvar_contentvalues"]
-    new_attr = _attribute_rows(ok.withColumnRenamed("__id", "id"), tables["site_tmplvars"],
+    new_attr = attribute_rows(ok.withColumnRenamed("__id", "id"), tables["site_tmplvars"],
                                {"d_app_uid": "app_uid", "d_replace_alias": "replace_alias"})
     keys = new_attr.select("contentid", "tmplvarid").distinct()
     kept = values.join(keys, ["contentid", "tmplvarid"], "left_anti")

@@ -79,3 +79,26 @@ def test_user_stream_equals_batch_after_restart(spark, tmp_path):
     assert n == 0, (a, b)
     rejected = spark.read.parquet(f"{out}/rejected/*")
     assert rejected.count() == 0
+
+
+def test_ingest_stream_equals_batch_after_restart(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from contentlake.plans.events import ingest_change_events
+    from contentlake.streaming import ingest
+    root = os.path.join(data_root(), "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_root(), "sf0.001")
+    events = read_tables(spark, root, ("change_events",))["change_events"]
+    want = ingest_change_events(events)
+    feed, parts = _cut_feed(tmp_path, root, 3)
+    out = str(tmp_path / "out")
+    shutil.copy2(parts[0], feed)
+    ingest.stream_ingest(spark, str(feed), out)
+    for p in parts[1:]:
+        shutil.copy2(p, feed)
+    ingest.stream_ingest(spark, str(feed), out)
+    got_valid = spark.read.parquet(*[f"{out}/events_{e}/*" for e in ingest.ENTITY_FIELDS]).select("seq", "late")
+    got_bad = spark.read.parquet(f"{out}/quarantine/*").select("seq", "reason")
+    assert spark_rows(got_valid) and sorted(spark_rows(got_valid)) == sorted(
+        spark_rows(want.where("valid").select("seq", "late")))
+    assert sorted(spark_rows(got_bad)) == sorted(spark_rows(want.where(~F.col("valid")).select("seq", "reason")))
