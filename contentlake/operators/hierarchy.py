@@ -121,8 +121,8 @@ def walk_paths(steps: DataFrame) -> DataFrame:
             .when(looped | (F.col("__ts") == "cycle"), F.lit("cycle"))
             .otherwise(F.col("__ts")).alias("status")))
     state = state.withColumn("status", F.coalesce(F.col("status"), F.lit("cycle")))
-    cut = F.expr("slice(path, 1, coalesce(array_position(path, id), "
-                 "size(path) + 1) - 1)")
+    at = F.array_position(F.col("path"), F.col("id"))
+    cut = F.when(at > 0, F.slice(F.col("path"), F.lit(1), at - 1)).otherwise(F.col("path"))
     trimmed = F.when(F.col("status") == "cycle", _dedupe_prefix(cut)).otherwise(F.col("path"))
     return state.select("id", trimmed.alias("path"), "status")
 

@@ -12,10 +12,11 @@ checkpoint left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contentlake.operators.sequences import prior_max
 from contentlake.plans.events import parse_events
 from contentlake.streaming.common import change_stream, read_latest, run_available, write_version
 
@@ -36,9 +37,7 @@ def ingest_batch(batch: DataFrame, seen: DataFrame | None, latest: DataFrame | N
     if seen is not None:
         fresh = fresh.join(seen, "seq", "left_anti")
     p = parse_events(fresh)
-    w = Window.partitionBy("entity", F.floor(F.col("seq") / (1 << 16))).orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    p = p.withColumn("__before", F.max("occurred_at").over(w))
+    p = prior_max(p, ["entity"], "seq", F.col("occurred_at"), "__before")
     if latest is not None:
         p = p.join(latest, "entity", "left")
     else:
