@@ -185,9 +185,10 @@ def paginate(df: DataFrame, keys: Sequence[Column], tie_break: Sequence[str], of
 def filter_rows(df: DataFrame, conditions: Sequence[Column | None], combine: str = "and") -> DataFrame:
     """Keep rows meeting the given conditions under AND or OR; absent (None) conditions are skipped.
 
-    A NULL result fails a condition.
+    A NULL result fails a condition: in a filter NULL already acts as false under
+    AND and OR, so the conditions stay plain and Spark pushes them to the scan.
     """
-    conds = [F.coalesce(c, F.lit(False)) for c in conditions if c is not None]
+    conds = [c for c in conditions if c is not None]
     if not conds:
         return df
     cond = conds[0]

@@ -146,7 +146,7 @@ def user_page_access(platform_users: DataFrame, cms_users: DataFrame, role_membe
     sets = ug.groupBy("oid").agg(F.array_sort(F.collect_list("documentgroup_id")).alias("gset"))
     sets = sets.withColumn("gkey", F.xxhash64("gset"))
     distinct_sets = sets.select("gkey", "gset").distinct()
-    live = pages.where(F.coalesce(F.col("deleted"), F.lit(0)) == 0).select(F.col("id").alias("document"))
+    live = pages.where((F.col("deleted") == 0) | F.col("deleted").isNull()).select(F.col("id").alias("document"))
     group_pages = links.select("document_group", "document").join(live, "document").distinct()
     set_pages = (distinct_sets.select("gkey", "gset", F.explode("gset").alias("document_group"))
                  .join(group_pages, "document_group")

@@ -116,7 +116,7 @@ def lookup_pages(tables: dict[str, DataFrame], selectors: DataFrame, follow: Seq
 def pages_for_app(tables: dict[str, DataFrame]) -> DataFrame:
     """Non-deleted pages owned by each app (single page-app value equal to the app's oid)."""
     p = pages_with_attributes(tables, ["id", "alias", "pagetitle", "deleted"])
-    live = p.where(F.coalesce(F.col("deleted"), F.lit(0)) == 0)
+    live = p.where((F.col("deleted") == 0) | F.col("deleted").isNull())
     apps = tables["platform_apps"].select(F.lower(F.trim("oid")).alias("app_oid"), "app_alias")
     return (live.join(apps, F.lower(F.trim(F.col("app_uid"))) == F.col("app_oid"))
             .select("app_oid", "app_alias", F.col("id").alias("page_id"), "alias",
