@@ -26,6 +26,8 @@ def prior_agg(df: DataFrame, group: Sequence[str], order: str, value: Column, na
 
     ``order`` must be an integer column with distinct values inside a group.
     """
+    if name in ("__v", "__b", "__local", "__bagg", "__before"):
+        raise ValueError(f"{name} is a column name the helper uses itself")
     agg = {"max": F.max, "sum": F.sum}[how]
     g = list(group)
     x = df.withColumn("__v", value).withColumn("__b", F.floor(F.col(order) / bucket_size))

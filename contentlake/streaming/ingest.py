@@ -37,12 +37,12 @@ def ingest_batch(batch: DataFrame, seen: DataFrame | None, latest: DataFrame | N
     if seen is not None:
         fresh = fresh.join(seen, "seq", "left_anti")
     p = parse_events(fresh)
-    p = prior_max(p, ["entity"], "seq", F.col("occurred_at"), "__before")
+    p = prior_max(p, ["entity"], "seq", F.col("occurred_at"), "__prior_time")
     if latest is not None:
         p = p.join(latest, "entity", "left")
     else:
         p = p.withColumn("latest", F.lit(None).cast("timestamp"))
-    prior = F.greatest(F.col("__before"), F.col("latest"))
+    prior = F.greatest(F.col("__prior_time"), F.col("latest"))
     p = p.withColumn("late", F.coalesce(F.col("occurred_at") < prior, F.lit(False)))
     out = {f"events_{e}": p.where(F.col("valid") & (F.col("entity") == e))
            .select("seq", "occurred_at", "op", "entity_key", "late", *fields)
