@@ -247,3 +247,39 @@ def accounts_reaching_groups(cms_users: DataFrame, role_members: DataFrame, grou
                .join(roles, ["realm", "role"], "left_semi").select("realm", "id").distinct())
     return (cms_users.select("realm", "id", "username").distinct()
             .join(members, ["realm", "id"], "left_semi"))
+
+
+def stale_privacy_report(pages: DataFrame, links: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pages whose stored privacy flag in a realm disagrees with the one the grants give.
+
+    One row per (page, realm) that is stale: the stored and recomputed flag
+    and ``granting_groups``, the sorted ids of the page's document groups
+    holding a grant with an id above 0 in that realm (empty when the page
+    should be public). Links to unknown pages are ignored.
+    """
+    flagged = page_group_flags(groups)
+    linked = (links.select("document", "document_group").distinct()
+              .join(flagged, "document_group")
+              .join(pages.select(F.col("id").alias("document")), "document", "left_semi"))
+    per_realm = (linked.select("document", "document_group",
+                               F.explode(F.array(F.when(F.col("web") == 1, F.lit("web")),
+                                                 F.when(F.col("mgr") == 1, F.lit("mgr")))).alias("realm"))
+                 .where(F.col("realm").isNotNull())
+                 .groupBy(F.col("document").alias("id"), "realm")
+                 .agg(F.array_sort(F.collect_set("document_group")).alias("granting_groups")))
+    stored = pages.select("id", F.explode(F.array(
+        F.struct(F.lit("web").alias("realm"), F.col("privateweb").alias("stored")),
+        F.struct(F.lit("mgr").alias("realm"), F.col("privatemgr").alias("stored")))).alias("s")).select(
+        "id", "s.realm", "s.stored")
+    empty = F.array().cast("array<bigint>")
+    j = stored.join(per_realm, ["id", "realm"], "left")
+    recomputed = F.when(F.col("granting_groups").isNotNull(), 1).otherwise(0)
+    return (j.withColumn("recomputed", recomputed)
+            .where(~F.col("stored").eqNullSafe(F.col("recomputed")))
+            .select("id", "realm", "stored", "recomputed",
+                    F.coalesce("granting_groups", empty).alias("granting_groups")))
+
+
+def run_stale_privacy_report(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root, ("site_content", "document_groups", "documentgroup_names"))
+    return stale_privacy_report(t["site_content"], t["document_groups"], t["documentgroup_names"])
