@@ -483,3 +483,29 @@ def template_by_name(requests: DataFrame, templates: DataFrame, fallback: int =
                             F.col("templatename"), "id", fallback, "template_id")
     return out.select("id", "requested", F.col("template_id").cast("long").alias("template_id"),
                       "fallback_used")
+
+
+def replacement_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per app: its non-deleted pages, how many another page replaces, and chain faults among them.
+
+    ``replaced`` counts pages whose chain ends at another page, ``ambiguous``
+    and ``cycles`` those whose chain forks or loops. Apps without pages get
+    zeros.
+    """
+    owned = pages_for_app(tables).select("app_oid", "page_id")
+    chains = resolve_replacements(tables).select("page_id", "hops", "status")
+    per_app = (owned.join(chains, "page_id", "left")
+               .groupBy("app_oid")
+               .agg(F.count("*").alias("pages"),
+                    F.count_if((F.col("status") == "ok") & (F.col("hops") > 0)).alias("replaced"),
+                    F.count_if(F.col("status") == "ambiguous").alias("ambiguous"),
+                    F.count_if(F.col("status") == "cycle").alias("cycles")))
+    apps = tables["platform_apps"].select(F.lower(F.trim("oid")).alias("app_oid"), "app_alias")
+    return (apps.join(per_app, "app_oid", "left")
+            .select("app_oid", "app_alias",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                      for c in ("pages", "replaced", "ambiguous", "cycles")]))
+
+
+def run_replacement_report(spark: SparkSession, root: str) -> DataFrame:
+    return replacement_report(read_tables(spark, root, CATALOG_TABLES + ("platform_apps",)))
