@@ -16,9 +16,12 @@ Packages:
   body rewrites) shared by the operators.
 * ``operators``  -- generic table operators: attribute pivots, lookups,
   relation aggregates, table changes, tree and chain walks.
-* ``plans``      -- the jobs themselves: page catalog, migration, access
-  analytics, reports and user synchronisation.
-* ``streaming``  -- Structured Streaming versions of the change-driven jobs.
+* ``plans``      -- the jobs themselves: page catalog, migration, page edits,
+  access analytics, reports, user stores and synchronisation, snapshots; each
+  has a ``run_<job>(spark, folder)`` entry.
+* ``streaming``  -- Structured Streaming versions of the change-driven jobs
+  and the change-feed ingest.
+* ``jobs``       -- entry points that run a job and persist its tables.
 """
 
 from contentlake.session import build_session, checkpoint_root

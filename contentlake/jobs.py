@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contentlake.plans import access, catalog, migration, pages, user_sync
-from contentlake.plans.catalog import CATALOG_TABLES
 from contentlake.sources.sinks import write_table
 from contentlake.sources.tables import read_tables
 
@@ -116,4 +115,4 @@ def write_cms_user_deletion(spark: SparkSession, root: str, selected: DataFrame,
 
 __all__ = ["write_outputs", "write_page_catalog", "write_migration", "write_rewritten_pages",
            "write_privacy_flags", "write_completed_pages", "write_role_deletion", "write_membership_changes",
-           "write_sync_from_cms", "write_sync_to_cms", "write_cms_user_deletion", "CATALOG_TABLES"]
+           "write_sync_from_cms", "write_sync_to_cms", "write_cms_user_deletion"]
