@@ -55,3 +55,26 @@ def test_writes_never_target_an_input(spark):
     df = spark.range(1)
     with pytest.raises(ValueError):
         write_table(df, os.path.join(root, "site_content.parquet"), "overwrite", inputs=[root])
+
+
+def test_every_writer_writes_its_tables(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.001")
+    roles = spark.createDataFrame([("web", 1)], "realm string, id bigint")
+    add = spark.createDataFrame([("web", 2, 3)], "realm string, role bigint, member bigint")
+    remove = spark.createDataFrame([("web", 3)], "realm string, role bigint")
+    selected = spark.read.parquet(os.path.join(root, "platform_users.parquet")).where("locale IS NULL")
+    runs = {
+        "catalog": lambda t: jobs.write_page_catalog(spark, root, t),
+        "rewritten": lambda t: jobs.write_rewritten_pages(spark, root, t),
+        "completed": lambda t: jobs.write_completed_pages(spark, root, t),
+        "memberships": lambda t: jobs.write_membership_changes(spark, root, add, remove, t),
+        "from_cms": lambda t: jobs.write_sync_from_cms(spark, root, t),
+        "to_cms": lambda t: jobs.write_sync_to_cms(spark, root, t),
+        "deleted_accounts": lambda t: jobs.write_cms_user_deletion(spark, root, selected, t),
+        "roles": lambda t: jobs.write_role_deletion(spark, root, roles, t),
+    }
+    for name, run in runs.items():
+        paths = run(str(tmp_path / name))
+        assert paths
+        for path in paths.values():
+            spark.read.parquet(path).count()
