@@ -1,7 +1,9 @@
 """Saved and duplicated pages completed as their events arrive on the change feed.
 
 The state is the last page event per page id (by ``seq``), merged batch by
-batch, so the completed set does not depend on where the feed was cut.
+batch, so the completed set does not depend on where the feed was cut. A
+batch recompletes only the pages it names and keeps the other rows of the
+previous version.
 Completion reads parents as stored in the snapshot, so a parent completed
 in the same batch cannot change its children's rows: handling parents
 before children and handling them together give the same result.
@@ -65,7 +67,14 @@ def stream_page_events(spark: SparkSession, tables: dict[str, DataFrame], source
         prev = read_latest(spark, state_root, LAST_EVENTS, below=batch_id)
         write_version(merge_last(prev, last) if prev is not None else last, state_root, batch_id)
         state = spark.read.schema(LAST_EVENTS).parquet(version_path(state_root, batch_id))
-        write_version(complete_pages(tables, state), pages_root, batch_id)
+        # Only pages named in this batch can change; the others keep their completed rows.
+        touched = last.select("id").distinct()
+        redone = complete_pages(tables, state.join(touched, "id", "left_semi"))
+        done = [v for v in versions(spark, pages_root) if v < batch_id]
+        if done:
+            kept = spark.read.parquet(version_path(pages_root, done[-1])).join(touched, "id", "left_anti")
+            redone = kept.unionByName(redone)
+        write_version(redone, pages_root, batch_id)
 
     kwargs = {"pattern": pattern} if pattern else {}
     run_available(change_stream(spark, source, files_per_batch=files_per_batch, **kwargs), handle,

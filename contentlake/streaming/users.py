@@ -1,8 +1,9 @@
 """Platform users kept in step with CMS account events arriving on the change feed.
 
-Each micro-batch applies its account events, in ``seq`` order, to the
-previous version of the platform user table with the batch job
-(``plans.user_sync.sync_users_from_cms``), so the final table equals one
+Each micro-batch applies its account events, in ``seq`` order, with the
+batch job (``plans.user_sync.sync_users_from_cms``) to the users of the
+previous version that hold a name the events touch (the job changes no
+other user), so the work follows the batch, and the final table equals one
 batch run over the whole feed when the feed arrives in ``seq`` order. The
 state also records the highest applied ``seq`` and a fingerprint of every
 applied event: an event at or below that ``seq`` is dropped silently when it
@@ -57,8 +58,19 @@ def stream_user_sync(spark: SparkSession, platform_users: DataFrame, source: str
         rejected = stale.join(applied.select("fingerprint"), "fingerprint", "left_anti")
         write_version(rejected.drop("fingerprint").withColumn("reason", F.lit("out_of_order")),
                       f"{out}/rejected", batch_id)
-        new_users = sync_users_from_cms(users.withColumn("credentials", F.array().cast(
+        # Only users holding a name that this batch's events touch can change.
+        from contentlake.plans.user_sync import account_events
+        from contentlake.functions.text import name_key
+        touched_ev = account_events(fresh.drop("fingerprint"))
+        touched = (touched_ev.select(F.col("k").alias("__k"))
+                   .unionByName(touched_ev.where(F.col("o").isNotNull()).select(F.col("o").alias("__k")))
+                   .distinct())
+        keyed = users.withColumn("__k", name_key(F.col("username")))
+        affected = keyed.join(touched, "__k", "left_semi").drop("__k")
+        unaffected = keyed.join(touched, "__k", "left_anti").drop("__k")
+        synced = sync_users_from_cms(affected.withColumn("credentials", F.array().cast(
             PLATFORM_USERS["credentials"].dataType)), fresh.drop("fingerprint"))
+        new_users = unaffected.unionByName(synced.select(*PLATFORM_COLUMNS))
         write_version(new_users.select(*PLATFORM_COLUMNS), users_root, batch_id)
         write_version(applied.unionByName(fresh.select("seq", "fingerprint")), applied_root, batch_id)
 
