@@ -28,12 +28,16 @@ from contentlake.session import materialize
 
 
 def _settled(state: DataFrame) -> bool:
-    """True when no open node can still resolve: none is open, or none has a resolved successor."""
-    open_rows = state.where(F.col("status").isNull())
-    if open_rows.isEmpty():
-        return True
+    """True when no open node can still resolve: none is open, or none has a resolved successor.
+
+    One aggregate over the state joined to the resolved nodes answers both.
+    """
     resolved = state.where(F.col("status").isNotNull()).select(F.col("id").alias("__r"))
-    return open_rows.join(resolved, F.col("nxt") == F.col("__r"), "left_semi").isEmpty()
+    probe = (state.where(F.col("status").isNull()).select("nxt")
+             .join(resolved, F.col("nxt") == F.col("__r"), "left")
+             .agg(F.count("*").alias("open"), F.count("__r").alias("movable"))
+             .first())
+    return probe["open"] == 0 or probe["movable"] == 0
 
 
 def walk_to_end(steps: DataFrame) -> DataFrame:
