@@ -304,3 +304,31 @@ def remap_app_aliases(values: DataFrame, tmplvars: DataFrame, apps: DataFrame,
 def run_remap_app_aliases(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root, ("site_tmplvar_contentvalues", "site_tmplvars", "platform_apps"))
     return remap_app_aliases(t["site_tmplvar_contentvalues"], t["site_tmplvars"], t["platform_apps"])
+
+
+def template_usage(tables: dict[str, DataFrame], rules: Sequence[tuple[str, str]] = TEMPLATE_RULES) -> DataFrame:
+    """Per layout template: its migration target, its live pages and the apps owning them.
+
+    Live pages are published and not deleted; ``apps`` lists the distinct
+    aliases of their apps (single page-app value equal to an app's oid),
+    sorted and comma-joined, NULL when none. Helps decide which layouts the
+    migration can retire.
+    """
+    from contentlake.plans.catalog import pages_with_attributes
+    targets = template_targets(tables["site_templates"], rules)
+    p = pages_with_attributes(tables, ["id", "template", "published", "deleted"])
+    live = p.where((F.col("published") == 1) & (F.col("deleted") == 0))
+    counts = live.groupBy(F.col("template").alias("id")).agg(F.count("*").alias("live_pages"))
+    apps = (tables["platform_apps"].select(F.lower(F.trim("oid")).alias("__k"), "app_alias")
+            .groupBy("__k").agg(F.min("app_alias").alias("app_alias")))
+    owned = (live.join(apps, F.lower(F.trim(F.col("app_uid"))) == F.col("__k"))
+             .select(F.col("template").alias("id"), "app_alias").distinct()
+             .groupBy("id").agg(F.array_join(F.array_sort(F.collect_list("app_alias")), ", ").alias("apps")))
+    return (tables["site_templates"].select("id", "templatename")
+            .join(targets, "id", "left").join(counts, "id", "left").join(owned, "id", "left")
+            .select("id", "templatename", "template_oid",
+                    F.coalesce("live_pages", F.lit(0)).cast("long").alias("live_pages"), "apps"))
+
+
+def run_template_usage(spark: SparkSession, root: str) -> DataFrame:
+    return template_usage(read_tables(spark, root, CATALOG_TABLES + ("site_templates", "platform_apps")))
