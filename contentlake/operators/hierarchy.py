@@ -150,13 +150,13 @@ def parent_steps(pages: DataFrame, id_col: str = "id", parent_col: str = "parent
         F.when(root, F.lit("ok")).when(F.col("__pid").isNull(), F.lit("orphan")).alias("end"))
 
 
-def breadcrumbs(pages: DataFrame) -> DataFrame:
+def breadcrumbs(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Ancestor path of every page from the topmost ancestor down to the page itself.
 
     ``status`` is ``ok``, ``orphan`` (an ancestor's parent is not a page; the
     missing id is not listed) or ``cycle`` (path and depth NULL).
     """
-    w = walk_paths(parent_steps(pages))
+    w = walked if walked is not None else walk_paths(parent_steps(pages))
     path = F.concat(F.reverse(F.col("path")), F.array(F.col("id")))
     cyc = F.col("status") == "cycle"
     return w.select("id",
@@ -165,7 +165,7 @@ def breadcrumbs(pages: DataFrame) -> DataFrame:
                     "status")
 
 
-def subtree_sizes(pages: DataFrame) -> DataFrame:
+def subtree_sizes(pages: DataFrame, walked: DataFrame | None = None) -> DataFrame:
     """Descendants, live descendants and the depth below every page.
 
     Counts come from exploding each page's ancestor list with the distance
@@ -173,7 +173,7 @@ def subtree_sizes(pages: DataFrame) -> DataFrame:
     large subtree from landing in one task). Pages on or below a parent cycle
     get NULLs and are not counted for anyone.
     """
-    w = walk_paths(parent_steps(pages))
+    w = walked if walked is not None else walk_paths(parent_steps(pages))
     live = pages.select(F.col("id"), ((F.col("published") == 1) & (F.col("deleted") == 0)).alias("live"))
     anc = (w.where(F.col("status") != "cycle").join(live, "id")
            .select("live", F.posexplode("path").alias("pos", "ancestor")))
@@ -235,3 +235,30 @@ def menu_tree(pages: DataFrame, max_depth: int = 4, include_hidden: bool = False
         out = out.unionByName(level)
     return out.select("root_id", "page_id", "parent_id", F.col("depth").cast("int").alias("depth"),
                       F.col("position").cast("int").alias("position"), "sort_path")
+
+
+def orphaned_subtrees(pages: DataFrame) -> DataFrame:
+    """Pages cut off from a live root: below a missing parent or below a deleted page.
+
+    One row per such page: ``reason`` is ``missing_parent`` when its chain
+    ends at a page id that does not exist (``missing_parent`` holds that id),
+    else ``deleted_ancestor``; ``deleted_ancestor`` is the nearest deleted
+    page above it (NULL if none); ``descendants`` its subtree size. Pages on
+    or below a parent cycle are left out. The parent walk runs once for the
+    paths and the subtree sizes.
+    """
+    walked = materialize(walk_paths(parent_steps(pages)))
+    crumbs = breadcrumbs(pages, walked).where(F.col("status") != "cycle")
+    sizes = subtree_sizes(pages, walked).select("id", "descendants")
+    dead = pages.where(F.col("deleted") == 1).select(F.col("id").alias("anc")).distinct()
+    above = (crumbs.select("id", F.posexplode("path").alias("pos", "anc")).where(F.col("anc") != F.col("id"))
+             .join(dead, "anc")
+             .groupBy("id").agg(F.max_by("anc", "pos").alias("deleted_ancestor")))
+    tops = pages.select(F.col("id").alias("__top"), F.col("parent").alias("__top_parent"))
+    x = (crumbs.withColumn("__top", F.col("path")[0]).join(tops, "__top", "left")
+         .join(above, "id", "left").join(sizes, "id", "left"))
+    orphan = F.col("status") == "orphan"
+    return (x.where(orphan | F.col("deleted_ancestor").isNotNull())
+            .select("id", F.when(orphan, F.lit("missing_parent")).otherwise(F.lit("deleted_ancestor")).alias("reason"),
+                    F.when(orphan, F.col("__top_parent")).alias("missing_parent"), "deleted_ancestor",
+                    "descendants"))

@@ -137,6 +137,10 @@ def run_subtree_sizes(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.subtree_sizes(read_tables(spark, root, ("site_content",))["site_content"])
 
 
+def run_orphaned_subtrees(spark: SparkSession, root: str) -> DataFrame:
+    return hierarchy.orphaned_subtrees(read_tables(spark, root, ("site_content",))["site_content"])
+
+
 def run_menu_tree(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.menu_tree(read_tables(spark, root, ("site_content",))["site_content"], 4, False)
 
