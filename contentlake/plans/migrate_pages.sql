@@ -25,10 +25,10 @@ WITH dict AS (
 ), kept AS (
   SELECT * FROM pg
   WHERE (pagetitle IS NULL OR lower(pagetitle) NOT IN ('index', 'login', 'service', 'not-found'))
-    AND uid IS NOT NULL AND regexp_full_match(uid, '0x[0-9a-fA-F]{32}')
+    AND uid IS NOT NULL AND regexp_full_match(uid, '0[xX][0-9a-fA-F]{32}')
     AND NOT tv_fault
     AND NOT (app_uid IS NOT NULL AND app_uid <> ''
-             AND (NOT regexp_full_match(app_uid, '0x[0-9a-fA-F]{32}')
+             AND (NOT regexp_full_match(app_uid, '0[xX][0-9a-fA-F]{32}')
                   OR lower(app_uid) IN (SELECT oid FROM excluded_apps)))
   QUALIFY row_number() OVER (PARTITION BY lower(uid) ORDER BY id) = 1
 )
@@ -42,7 +42,7 @@ SELECT
   CASE WHEN hidemenu = 1 THEN 0 ELSE 1 END AS menu_visible,
   CASE WHEN lower(alias) = 'login' THEN '{"widget_type":"LoginPrompt"}'
        WHEN lower(alias) = 'not-found' THEN NULL ELSE content END AS content,
-  CASE WHEN regexp_full_match(app_uid, '0x[0-9a-fA-F]{32}') THEN lower(app_uid) END AS app_oid,
+  CASE WHEN regexp_full_match(app_uid, '0[xX][0-9a-fA-F]{32}') THEN lower(app_uid) END AS app_oid,
   (SELECT CASE WHEN count(*) = 1 THEN max(r.ruid) END FROM ref r
     WHERE r.ak = lower(trim(k.replace_alias)) AND r.ak <> '') AS replace_page_oid,
   CASE WHEN do_update IN ('0', '') THEN 0 ELSE 1 END AS auto_update_with_app,

@@ -158,7 +158,7 @@ def migration_plan(tables: dict[str, DataFrame], options: MigrationOptions = Mig
         F.col("id").alias("__tid"), F.col("template_oid").alias("page_template_oid"))
 
     app = F.col("app_uid")
-    app_is_uid = app.rlike("^0x[0-9a-fA-F]{32}$")
+    app_is_uid = app.rlike("^0[xX][0-9a-fA-F]{32}$")
     x = (base.withColumn("__rk", name_key(F.col("replace_alias")))
          .withColumn("__dk", name_key(F.substring_index(F.col("default_position"), ":", 1)))
          .join(parent_lk, (F.col("parent") == F.col("__pid")) & (F.col("parent") > 0), "left")
@@ -168,7 +168,7 @@ def migration_plan(tables: dict[str, DataFrame], options: MigrationOptions = Mig
          .join(excluded_oids, F.lower(app) == F.col("x_oid"), "left"))
     reason = (F.when(F.col("excluded_title"), F.lit("excluded_title"))
               .when(F.col("uid").isNull(), F.lit("missing_uid"))
-              .when(~F.col("uid").rlike("^0x[0-9a-fA-F]{32}$"), F.lit("invalid_uid"))
+              .when(~F.col("uid").rlike("^0[xX][0-9a-fA-F]{32}$"), F.lit("invalid_uid"))
               .when(F.col("tv_fault"), F.lit("repeated_attribute"))
               .when(app.isNotNull() & (app != "") & ~app_is_uid, F.lit("invalid_app"))
               .when(F.col("x_oid").isNotNull(), F.lit("excluded_app")))
