@@ -78,3 +78,21 @@ def test_every_writer_writes_its_tables(spark, tmp_path):
         assert paths
         for path in paths.values():
             spark.read.parquet(path).count()
+
+
+def test_snapshot_load_writes_typed_tables_and_quarantine(spark, tmp_path):
+    from contentlake.plans import snapshot
+    root = os.path.join(data_root(), "odd")
+    if not os.path.isdir(root):
+        root = os.path.join(data_root(), "sf0.001")
+    names = ["site_content", "role_members", "cms_users"]
+    report = {r.table_name: r for r in snapshot.load_snapshot(spark, root, names, str(tmp_path / "snap")).collect()}
+    for n in names:
+        typed = spark.read.parquet(str(tmp_path / "snap" / "tables" / n))
+        assert typed.count() == report[n].rows
+        bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / n))
+        assert "reason" in bad.columns
+    members_bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / "role_members"))
+    assert members_bad.where("reason = 'dangling_reference'").count() == report["role_members"].dangling
+    users_bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / "cms_users"))
+    assert users_bad.where("reason = 'repeated_key'").count() == report["cms_users"].repeated_keys
