@@ -18,8 +18,6 @@ def _norm(v):
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
-        if v and isinstance(v[0], tuple) and len(v[0]) == 2 and not hasattr(v[0], "_fields"):
-            return tuple(_norm(x) for x in v)
         return tuple(_norm(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
