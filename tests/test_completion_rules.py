@@ -34,3 +34,22 @@ def test_saved_page_completion(spark):
     assert len(set(uids)) == 3 and all(u.startswith("0x") and len(u) == 34 for u in uids)
     again = {r.id: r.uid for r in pages.complete_saved_pages(t, saved).where(F.col("uid_filled")).collect()}
     assert again == {i: got[i].uid for i in again}               # the same UIDs on every run
+
+
+def test_duplicate_completion(spark):
+    app = "0x" + "e" * 32
+    stored = "0x" + "1" * 32
+    site = [_page(1, 0, "shop", "Shop"), _page(2, 1, "copy", "Copy"), _page(3, 99, "", "Lost Copy"),
+            _page(4, 1, None, "No Alias")]
+    tv = [(1, "PageUID", "c", "t", None), (2, "PageAppUID", "c", "t", None)]
+    vals = [(1, 1, 2, stored), (2, 2, 1, app)]
+    t = {"site_content": spark.createDataFrame(site, SITE_CONTENT),
+         "site_tmplvars": spark.createDataFrame(tv, SITE_TMPLVARS),
+         "site_tmplvar_contentvalues": spark.createDataFrame(vals, SITE_TMPLVAR_CONTENTVALUES),
+         "platform_apps": spark.createDataFrame([(app, "vendor.Shop", "Shop")], PLATFORM_APPS)}
+    copies = spark.createDataFrame([(2,), (3,), (4,)], "id long")
+    got = {r.id: r for r in pages.complete_duplicates(t, copies).collect()}
+    assert got[2].uid != stored and got[2].alias == "copy" and got[2].default_position == "shop:4"
+    assert got[3].default_position is None and got[3].alias == "lost-copy"     # parent 99 does not exist
+    assert got[4].alias == "vendor.shop.no-alias"                               # app inherited from parent
+    assert len({r.uid for r in got.values()} | {stored}) == 4
