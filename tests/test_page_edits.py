@@ -67,3 +67,22 @@ def test_update_matches_by_uid_and_undeletes(spark):
     assert (row.pagetitle, row.menuindex, row.hidemenu, row.deleted) == ("Renamed", 9, 1, 0)
     assert [r.reason for r in out["rejected"].collect()] == ["not_found"]
     assert out["site_content"].count() == t["site_content"].count()
+
+
+def test_delete_pages_soft_and_hard(spark):
+    t = _tables(spark)
+    counts = t["site_content"].groupBy(F.lower(F.trim("alias")).alias("k")).count().where("count = 1")
+    victim = (t["site_content"].join(counts, F.lower(F.trim("alias")) == F.col("k"))
+              .join(t["document_groups"].select(F.col("document").alias("id")).distinct(), "id")
+              .join(t["site_tmplvar_contentvalues"].select(F.col("contentid").alias("id")).distinct(), "id")
+              .orderBy("id").first())
+    from contentlake.plans import pages
+    sel = spark.createDataFrame([(victim.alias.upper(),), ("no-such-page",)], "selector string")
+    soft = pages.delete_pages(t, sel)["site_content"]
+    assert soft.where(F.col("id") == victim.id).first().deleted == 1
+    assert soft.count() == t["site_content"].count()
+    hard = pages.delete_pages(t, sel, hard=True)
+    assert hard["site_content"].where(F.col("id") == victim.id).count() == 0
+    assert hard["site_tmplvar_contentvalues"].where(F.col("contentid") == victim.id).count() == 0
+    assert hard["document_groups"].where(F.col("document") == victim.id).count() == 0
+    assert hard["site_content"].count() == t["site_content"].count() - 1
