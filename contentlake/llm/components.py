@@ -1,0 +1,30 @@
+"""Connected components of links between numbered nodes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from contentlake.llm.common import join_lookup, stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For every node of ``links`` (``a``, ``b``) its smallest reachable node: ``node``, ``component``.
+
+    Each round gives a node the smallest label among its neighbours and then
+    the label of that label, so chains shorten by half or more; it ends with
+    the first round that changes nothing. Links and labels stay distributed.
+    """
+    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(both.filter("a != b").distinct(), "links")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label")), "labels")
+    while True:
+        near = (both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near")))
+        step = labels.join(near, F.col("node") == F.col("a")).select(
+            "node", F.col("label").alias("was"), F.least("label", "near").alias("via"))
+        step = stored(step, "labels")
+        jump = join_lookup(step, step.select(F.col("node").alias("via"), F.col("was").alias("next")), "via")
+        labels = stored(jump.select("node", F.least("via", "next").alias("label"), "was"), "labels")
+        if labels.filter("label != was").isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
+        labels = labels.drop("was")
