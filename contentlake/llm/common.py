@@ -48,15 +48,16 @@ def map_rows(df: DataFrame, fn: Callable[[list[dict]], Iterator[dict]], schema:
     return df.mapInArrow(run, out)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None) -> DataFrame:
     """Join ``rows`` with ``lookup`` (one row per key) on ``key``; a hot key doesn't meet in one task.
 
     Hot keys are counted with partial sums. Their few lookup rows, at most
     ``1 / HOT_SHARE``, are broadcast; all other keys are joined by shuffle.
-    ``rows`` is read three times and should be a stored table.
+    ``rows`` is read several times and should be a stored table. ``counts``
+    (``key``, ``count``) saves counting if the caller has done it.
     """
     least = max(10_000, int(rows.count() * HOT_SHARE))
-    hot = rows.groupBy(key).count().filter(F.col("count") > least).select(key)
+    hot = (rows.groupBy(key).count() if counts is None else counts).filter(F.col("count") > least).select(key)
     hot = stored(hot, "hot-keys")
     if hot.isEmpty():
         return rows.join(lookup, key, how)
