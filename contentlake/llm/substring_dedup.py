@@ -9,7 +9,9 @@ repeated passage.
 A passage's first and last words lie in chunks that it doesn't fill. So a run
 that is shorter, but could reach the length without taking in a whole chunk
 that doesn't repeat, is decided by comparing its possible windows of exactly
-``LEAST_WORDS`` words; few texts have any.
+``LEAST_WORDS`` words; few texts have any. Windows inside of longer runs aren't
+among them, so a passage of barely the length can be missed in a text if all
+other texts that hold it share a longer one there.
 """
 
 from __future__ import annotations
