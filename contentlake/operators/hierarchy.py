@@ -205,7 +205,7 @@ def rank_within(df: DataFrame, group: list[str], order: list, name: str = "posit
 
 
 def menu_tree(pages: DataFrame, max_depth: int = 4, include_hidden: bool = False) -> DataFrame:
-    """Menu entries below each root page (parent 0) down to ``max_depth``.
+    """Menu entries below each shown root page (parent 0) down to ``max_depth``.
 
     A page is shown when published, not deleted and (unless
     ``include_hidden``) not hidden; a page not shown hides its subtree.
@@ -219,7 +219,7 @@ def menu_tree(pages: DataFrame, max_depth: int = 4, include_hidden: bool = False
     visible = pages.where(shown).select("id", "parent", "menuindex").where(F.col("parent").isNotNull())
     ranked = rank_within(visible, ["parent"], [F.col("menuindex").asc_nulls_first(), F.col("id")])
     ranked = materialize(ranked.select("id", "parent", "position"))
-    roots = pages.where(F.col("parent") == 0).select(F.col("id").alias("root_id")).distinct()
+    roots = visible.where(F.col("parent") == 0).select(F.col("id").alias("root_id")).distinct()
     level = (ranked.join(roots, F.col("parent") == F.col("root_id"))
              .select("root_id", F.col("id").alias("page_id"), F.col("parent").alias("parent_id"),
                      F.lit(1).alias("depth"), F.array(F.col("position")).alias("sort_path"),

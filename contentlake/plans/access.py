@@ -137,22 +137,22 @@ def user_page_access(platform_users: DataFrame, cms_users: DataFrame, role_membe
                      groups: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
     """Per platform user, the number of document groups and live pages their roles reach.
 
-    Users with the same set of reached groups share one page count: the
-    distinct group sets are expanded to pages once, instead of expanding every
-    user, so a group linked to a large share of the pages is not copied per
-    user.
+    Users who reach the same groups share one count, and so do pages linked
+    to the same ones of these groups. Only the distinct sets of both sides
+    meet, so neither a user nor a page is copied for a large group.
     """
     ug = user_groups(platform_users, cms_users, role_members, groups).select("oid", "documentgroup_id").distinct()
     sets = ug.groupBy("oid").agg(F.array_sort(F.collect_list("documentgroup_id")).alias("gset"))
-    sets = sets.withColumn("gkey", F.xxhash64("gset"))
-    distinct_sets = sets.select("gkey", "gset").distinct()
+    reached = ug.select(F.col("documentgroup_id").alias("document_group")).distinct()
     live = pages.where((F.col("deleted") == 0) | F.col("deleted").isNull()).select(F.col("id").alias("document"))
-    group_pages = links.select("document_group", "document").join(live, "document").distinct()
-    set_pages = (distinct_sets.select("gkey", "gset", F.explode("gset").alias("document_group"))
-                 .join(group_pages, "document_group")
-                 .select("gkey", "gset", "document").distinct()
-                 .groupBy("gkey", "gset").agg(F.count("*").alias("pages")))
-    per_user = (sets.join(set_pages, ["gkey", "gset"], "left")
+    page_sets = (links.select("document_group", "document").join(reached, "document_group", "left_semi")
+                 .join(live.distinct(), "document").groupBy("document").agg(F.array_sort(F.collect_set("document_group")).alias("pset"))
+                 .groupBy("pset").agg(F.count("*").alias("n")))
+    by_group = page_sets.select("pset", "n", F.explode("pset").alias("document_group"))
+    set_pages = (sets.select("gset").distinct().select("gset", F.explode("gset").alias("document_group"))
+                 .join(by_group, "document_group").select("gset", "pset", "n").distinct()
+                 .groupBy("gset").agg(F.sum("n").alias("pages")))
+    per_user = (sets.join(set_pages, "gset", "left")
                 .select("oid", F.size("gset").cast("long").alias("groups"),
                         F.coalesce("pages", F.lit(0)).cast("long").alias("pages")))
     allu = platform_users.select(F.lower("oid").alias("oid"))

@@ -167,9 +167,9 @@ def migration_plan(tables: dict[str, DataFrame], options: MigrationOptions = Mig
          .join(templates, F.col("template") == F.col("__tid"), "left")
          .join(excluded_oids, F.lower(app) == F.col("x_oid"), "left"))
     reason = (F.when(F.col("excluded_title"), F.lit("excluded_title"))
+              .when(F.col("tv_fault"), F.lit("repeated_attribute"))  # a repeated UID reads as NULL
               .when(F.col("uid").isNull(), F.lit("missing_uid"))
               .when(~F.col("uid").rlike("^0[xX][0-9a-fA-F]{32}$"), F.lit("invalid_uid"))
-              .when(F.col("tv_fault"), F.lit("repeated_attribute"))
               .when(app.isNotNull() & (app != "") & ~app_is_uid, F.lit("invalid_app"))
               .when(F.col("x_oid").isNotNull(), F.lit("excluded_app")))
     _, dmi = split_position(F.col("default_position"))

@@ -10,6 +10,7 @@ hooks do, but for whole tables of pages at once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -147,8 +148,7 @@ def run_menu_tree(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- UIDs and aliases
 
-def fresh_uids(rows: DataFrame, key: Sequence[str], salt: str, taken: DataFrame, name: str = "uid",
-               rounds: int = 4) -> DataFrame:
+def fresh_uids(rows: DataFrame, key: Sequence[str], salt: str, taken: DataFrame, name: str = "uid") -> DataFrame:
     """Deterministic new UIDs for ``rows``, distinct from every UID in ``taken`` and from each other.
 
     The UID is derived from the salt and the key, so reruns and retried
@@ -158,18 +158,17 @@ def fresh_uids(rows: DataFrame, key: Sequence[str], salt: str, taken: DataFrame,
     """
     used = taken.select(F.col(taken.columns[0]).alias("__u")).where(F.col("__u").isNotNull()).distinct()
     cur = rows.withColumn(name, derived_uid(salt, *[F.col(k) for k in key]))
-    for r in range(1, rounds + 1):
+    for r in count(1):
         dup_new = cur.groupBy(name).agg(F.count("*").alias("__n")).where(F.col("__n") > 1).select(
             F.col(name).alias("__u"))
         bad = used.unionByName(dup_new)
         clash = cur.join(bad, F.col(name) == F.col("__u"), "left_semi")
         if clash.isEmpty():
-            break
+            return cur
         cur = (cur.join(bad, F.col(name) == F.col("__u"), "left")
                .withColumn(name, F.when(F.col("__u").isNotNull(),
                                         derived_uid(f"{salt}#{r}", *[F.col(k) for k in key]))
                            .otherwise(F.col(name))).drop("__u"))
-    return cur
 
 
 def stored_uids(tables: dict[str, DataFrame]) -> DataFrame:
@@ -267,7 +266,8 @@ def _nonempty(c: Column) -> Column:
 
 def complete_saved_pages(tables: dict[str, DataFrame], saved: DataFrame, salt: str = "saved-page") -> DataFrame:
     """Saved pages completed: app inherited from the parent, UID and default position filled,
-    alias slugged and namespaced by the app.
+    alias slugged and namespaced by the app. A stored alias that has its app's namespace
+    already stays as it is, so completing pages again changes nothing.
     """
     b = _completion_base(tables, saved)
     app = F.coalesce(_nonempty(F.col("app_uid")), _nonempty(F.col("__papp")))
@@ -283,7 +283,8 @@ def complete_saved_pages(tables: dict[str, DataFrame], saved: DataFrame, salt: s
                     F.col("__own_uid").isNull().alias("uid_filled"),
                     F.col("__app").alias("app_uid"),
                     F.coalesce(_nonempty(F.col("default_position")), position).alias("default_position"),
-                    namespaced_alias(slug, F.col("__app_alias")).alias("alias"))
+                    F.when(F.col("alias").startswith(F.concat("__app_alias", F.lit("."))), F.col("alias"))
+                    .otherwise(namespaced_alias(slug, F.col("__app_alias"))).alias("alias"))
 
 
 def complete_duplicates(tables: dict[str, DataFrame], copies: DataFrame, salt: str = "duplicate-page") -> DataFrame:

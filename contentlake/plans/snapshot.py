@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from contentlake.functions.text import Rule
 from contentlake.plans.catalog import CATALOG_TABLES, page_catalog
-from contentlake.schemas import KEYS, SCHEMAS
+from contentlake.schemas import KEYS, REQUIRED, SCHEMAS
 from contentlake.session import scratch_path
 from contentlake.sources.sinks import write_table
 from contentlake.sources.tables import read_tables
@@ -31,18 +31,22 @@ REFERENCES: dict[str, tuple[str, str, str]] = {
 }
 
 
-def _dangling_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame | None:
-    """Rows of ``name`` whose main reference finds no target (parent 0 is the root, not a reference)."""
+def _mark_dangling(name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of ``name`` with ``__dang``: whether the main reference finds no target (parent 0 is the root, not a reference).
+
+    The references without a target are found among the distinct ones, so only these few are joined with the whole rows.
+    """
     if name not in REFERENCES:
-        return None
+        return tables[name].withColumn("__dang", F.lit(False))
     col, target, tcol = REFERENCES[name]
     df = tables[name]
     realm = ["realm"] if "realm" in df.columns and "realm" in tables[target].columns else []
-    tk = tables[target].select(*realm, F.col(tcol).alias("__ref")).distinct()
-    refs = df.where(F.col(col).isNotNull())
+    tk = tables[target].select(*realm, F.col(tcol).alias(col))
+    refs = df.select(*realm, col).where(F.col(col).isNotNull()).distinct()
     if name == "site_content":
         refs = refs.where(F.col(col) > 0)
-    return refs.withColumn("__ref", F.col(col)).join(tk, realm + ["__ref"], "left_anti").drop("__ref")
+    lost = refs.join(tk, [*realm, col], "left_anti").withColumn("__dang", F.lit(True))
+    return df.join(lost, [*realm, col], "left").select(*df.columns, F.coalesce("__dang", F.lit(False)).alias("__dang"))
 
 
 def _key_faults(df: DataFrame, key: list[str]) -> tuple[Column, DataFrame]:
@@ -60,9 +64,7 @@ def validate_table(name: str, tables: dict[str, DataFrame]) -> DataFrame:
     tag = F.lit(name).alias("table_name")
     base = df.agg(tag, F.count("*").alias("rows"), F.count_if(null_key).alias("null_keys"))
     rep = reps.agg(tag, F.coalesce(F.sum("__n"), F.lit(0)).alias("repeated_keys"))
-    dangling = _dangling_rows(name, tables)
-    dang = (dangling.agg(tag, F.count("*").alias("dangling")) if dangling is not None
-            else base.select("table_name", F.lit(0).cast("long").alias("dangling")))
+    dang = _mark_dangling(name, tables).agg(tag, F.count_if("__dang").alias("dangling"))
     # Three one-row aggregates joined on the table name.
     return (base.join(rep, "table_name").join(dang, "table_name")
             .select("table_name",
@@ -74,8 +76,8 @@ def load_snapshot(spark: SparkSession, root: str, names: list[str] | None = None
     """Read every table with its declared schema and report its validation counts.
 
     With ``target`` the typed tables are written under ``target/tables`` and
-    rows failing validation (NULL key, repeated key or dangling reference,
-    with a ``reason``) under ``target/quarantine``.
+    rows failing validation (NULL key, missing required value, repeated key
+    or dangling reference, with all their ``reasons``) under ``target/quarantine``.
     """
     names = names or list(SCHEMAS)
     tables = read_tables(spark, root, names)
@@ -88,21 +90,15 @@ def load_snapshot(spark: SparkSession, root: str, names: list[str] | None = None
 
 
 def quarantine_rows(name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of a table that fail validation, each once with the first failing ``reason``."""
-    df = tables[name]
-    key = KEYS[name]
-    null_key, reps = _key_faults(df, key)
-    rep_keys = reps.select(*key).withColumn("__rep", F.lit(True))
-    x = df.join(rep_keys, key, "left")
-    dangling = _dangling_rows(name, tables)
-    if dangling is not None:
-        x = x.join(dangling.select(*df.columns).distinct().withColumn("__dang", F.lit(True)),
-                   df.columns, "left")
-    else:
-        x = x.withColumn("__dang", F.lit(None).cast("boolean"))
-    reason = (F.when(null_key, F.lit("null_key")).when(F.col("__rep"), F.lit("repeated_key"))
-              .when(F.col("__dang"), F.lit("dangling_reference")))
-    return x.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*df.columns, "reason")
+    """Rows of a table that fail validation, each once with all its ``reasons``."""
+    key, columns = KEYS[name], tables[name].columns
+    null_key, reps = _key_faults(tables[name], key)
+    x = _mark_dangling(name, tables).join(reps.select(*key, F.lit(True).alias("__rep")), key, "left")
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED[name] if c not in key], F.lit(False))
+    reasons = F.array_compact(F.array(
+        F.when(null_key, "null_key"), F.when(missing, "missing_value"), F.when(F.col("__rep"), "repeated_key"),
+        F.when(F.col("__dang"), "dangling_reference")))
+    return x.withColumn("reasons", reasons).where(F.size("reasons") > 0).select(*columns, "reasons")
 
 
 def run_load_snapshot(spark: SparkSession, root: str) -> DataFrame:

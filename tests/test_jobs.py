@@ -81,6 +81,8 @@ def test_every_writer_writes_its_tables(spark, tmp_path):
 
 
 def test_snapshot_load_writes_typed_tables_and_quarantine(spark, tmp_path):
+    from pyspark.sql import functions as F
+    from contentlake import schemas
     from contentlake.plans import snapshot
     root = os.path.join(data_root(), "odd")
     if not os.path.isdir(root):
@@ -91,8 +93,8 @@ def test_snapshot_load_writes_typed_tables_and_quarantine(spark, tmp_path):
         typed = spark.read.parquet(str(tmp_path / "snap" / "tables" / n))
         assert typed.count() == report[n].rows
         bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / n))
-        assert "reason" in bad.columns
-    members_bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / "role_members"))
-    assert members_bad.where("reason = 'dangling_reference'").count() == report["role_members"].dangling
-    users_bad = spark.read.parquet(str(tmp_path / "snap" / "quarantine" / "cms_users"))
-    assert users_bad.where("reason = 'repeated_key'").count() == report["cms_users"].repeated_keys
+        found = {r.reason: r["count"] for r in bad.select(F.explode("reasons").alias("reason")).groupBy("reason").count().collect()}
+        assert found.pop("missing_value", 0) == typed.where(" or ".join(
+            f"{c} is null" for c in schemas.REQUIRED[n] if c not in schemas.KEYS[n])).count()
+        assert found == {k: v for k, v in (("null_key", report[n].null_keys), ("repeated_key", report[n].repeated_keys),
+                                           ("dangling_reference", report[n].dangling)) if v}

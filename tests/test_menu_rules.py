@@ -17,6 +17,8 @@ def test_menu_pruning_depth_and_order(spark):
         _page(9, 1, 9, hidemenu=1), _page(10, 9, 0),          # hidden page hides its subtree
         _page(11, 1, 8, published=0), _page(12, 11, 0),       # unpublished page hides its subtree
         _page(13, 1, 7, deleted=1),                           # deleted page is not shown
+        _page(16, 0, 0, published=0), _page(17, 16, 0),       # so does a root that is not shown
+        _page(18, 0, 0, deleted=1), _page(19, 18, 0), _page(20, 0, 0, hidemenu=1), _page(21, 20, 0),
         _page(14, 0, 0), _page(15, 14, None),                 # a second root; NULL menu index first
     ]
     df = spark.createDataFrame(rows, "id long, parent long, published int, deleted int, hidemenu int, "
@@ -29,4 +31,4 @@ def test_menu_pruning_depth_and_order(spark):
         (14, 15): (14, 1, 1, [1]),
     }
     shown = {p for _, p in menu_tree(df, 2, True).select("root_id", "page_id").collect()}
-    assert shown == {2, 3, 4, 5, 9, 10, 15}
+    assert shown == {2, 3, 4, 5, 9, 10, 15, 21}

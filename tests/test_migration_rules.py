@@ -29,12 +29,13 @@ def test_migration_rules(spark):
         _page(9, 1, "not-found", "Missing", content="gone"),
         _page(10, 1, "nouid", "No uid"),               # no UID: dropped
         _page(11, 1, "padded", "Padded uid"),          # UID padded with a space: invalid
+        _page(12, 1, "twice", "Two uids"),             # two UIDs: dropped for that, not for having none
     ]
     tv = [(1, "PageUID", "c", "t", None), (2, "PageAppUID", "c", "t", None),
           (3, "PageReplaceAlias", "c", "t", None), (4, "PageDoUpdate", "c", "t", None),
           (5, "PageDefaultParentAlias", "c", "t", None)]
     vals = [(i, 1, p, "0x" + f"{p:032X}") for i, p in enumerate([1, 2, 3, 4, 5, 7, 8, 9], start=1)]
-    vals += [(30, 1, 11, " " + _uid(11))]
+    vals += [(30, 1, 11, " " + _uid(11)), (31, 1, 12, _uid(12)), (32, 1, 12, _uid(13))]
     vals += [(20, 1, 6, _uid(5)), (21, 2, 7, "legacy.app"), (22, 2, 8, core),
              (23, 3, 4, "SVC "), (24, 4, 2, "0"), (25, 4, 4, ""), (26, 4, 5, "true"),
              (27, 5, 4, "home:3"), (28, 5, 2, "svc")]
@@ -66,4 +67,4 @@ def test_migration_rules(spark):
     assert got["dup"].oid == _uid(5)
     reasons = {r.id: r.reason for r in result.dropped.collect()}
     assert reasons == {3: "excluded_title", 6: "duplicate_uid", 7: "invalid_app", 8: "excluded_app",
-                       10: "missing_uid", 11: "invalid_uid"}
+                       10: "missing_uid", 11: "invalid_uid", 12: "repeated_attribute"}
