@@ -181,14 +181,15 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     return w
 
 
-def learn_grammar(labelled: DataFrame, sample: int = SAMPLE_ROWS) -> Grammar:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (1 or 0; rows with null are left out) of at most ``sample`` rows.
+def learn_grammar(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS) -> Grammar:
+    """Learn from the texts of at most ``sample`` rows of ``labels``: ``doc_id`` and ``toxic`` (1 or 0; rows with null are left out).
 
     Three quarters teach insults, the others the weights. Without toxic or
     without other rows all scores are the same.
     """
-    rows = labelled.filter("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = stored(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "labelled")
+    labels = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    labels = stored(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample), "labels")  # few enough to broadcast
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"), "labelled")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
     insults = learn_insults(rows.filter(fold != 0))
     reader = Reader(insults)
@@ -220,6 +221,6 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     held_out = F.coalesce(crc_of("doc_id") % 5 == 0, F.lit(False))
     labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out).select("doc_id", "toxic")
-    grammar = learn_grammar(docs.select("doc_id", "text").join(labels, "doc_id"))
+    grammar = learn_grammar(docs, labels)
     return score_toxicity(docs, grammar).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

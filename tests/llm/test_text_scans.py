@@ -31,11 +31,11 @@ def test_languages_of_odd_texts(spark, table):
 def test_toxic_documents_are_told_apart(spark, table, prose):
     labelled = spark.createDataFrame([(k, prose(80, k) + (f" you are such a {w}. " if (w := ["gorm", "blick"][k % 2]) and k % 4 < 2 else ". ") + prose(40, k + 900), int(k % 4 < 2))
                                       for k in range(200)], "doc_id long, text string, toxic int")
-    grammar = toxicity.learn_grammar(labelled)
+    grammar = toxicity.learn_grammar(labelled.drop("toxic"), labelled)
     assert {"gorm", "blick"} <= set(grammar.insults)
     out = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(table([(1, prose(90, 5000) + " gorm " + prose(9, 1)), (2, prose(90, 5001)), (3, None), (4, "")]), grammar).collect()}
     assert out[1] > 0.5 > out[2] and out[3] == out[4] < 0.5
-    assert toxicity.score_toxicity(table([(1, "gorm")]), toxicity.learn_grammar(labelled.filter("false"))).first()["score"] == 0.5
+    assert toxicity.score_toxicity(table([(1, "gorm")]), toxicity.learn_grammar(labelled.drop("toxic"), labelled.filter("false"))).first()["score"] == 0.5
 
 
 def test_grammar_marks_aimed_negated_and_reported_attacks():
