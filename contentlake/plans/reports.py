@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.functions.text import name_key
-from contentlake.plans.access import accounts, grant_rows, page_privacy_flags, role_groups
+from contentlake.operators.relations import contains_ci, filter_rows
+from contentlake.plans.access import accounts, grant_rows, page_privacy_flags, role_groups, user_accounts, user_groups
 from contentlake.plans.catalog import pages_with_attributes
 from contentlake.sources.tables import read_tables
 
@@ -36,8 +37,26 @@ def run_unified_users(spark: SparkSession, root: str) -> DataFrame:
     return unified_users(read_tables(spark, root, ("cms_users",))["cms_users"])
 
 
-def role_report(roles: DataFrame, role_members: DataFrame, cms_users: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per role: its distinct member names, their number and the names of the groups it is granted."""
+def _text_filters(**texts: str | None) -> list:
+    """Conditions that columns contain the given texts, without case; None where no text is given."""
+    return [None if text is None else contains_ci(F.col(column), text) for column, text in texts.items()]
+
+
+def role_report(roles: DataFrame, role_members: DataFrame, cms_users: DataFrame, groups: DataFrame,
+                name: str | None = None, member: str | None = None, documentgroup_id: int | None = None) -> DataFrame:
+    """Per role: its distinct member names, their number and the names of the groups it is granted.
+
+    Filters that are set must all hold: ``name`` is a part of the role's name,
+    ``member`` of a member's, and the role has a grant to ``documentgroup_id``.
+    """
+    roles = filter_rows(roles, _text_filters(name=name))
+    if member is not None:
+        named = filter_rows(accounts(cms_users), _text_filters(username=member)).select("realm", F.col("id").alias("member"))
+        named = role_members.join(named, ["realm", "member"], "left_semi")
+        roles = roles.join(named.select("realm", F.col("role").alias("id")), ["realm", "id"], "left_semi")
+    if documentgroup_id is not None:
+        granted = role_groups(groups).where(F.col("documentgroup_id") == documentgroup_id)
+        roles = roles.join(granted.select("realm", F.col("role").alias("id")), ["realm", "id"], "left_semi")
     acc = accounts(cms_users).select("realm", F.col("id").alias("member"), "username")
     mem = (role_members.select("realm", "role", "member").distinct().join(acc, ["realm", "member"])
            .groupBy("realm", F.col("role").alias("id"))
@@ -98,6 +117,27 @@ def run_user_details(spark: SparkSession, root: str) -> DataFrame:
     return user_details(t["cms_users"], t["role_members"], t["cms_roles"], t["documentgroup_names"])
 
 
+def filter_users(platform_users: DataFrame, cms_users: DataFrame, role_members: DataFrame, groups: DataFrame,
+                 username: str | None = None, first_name: str | None = None, last_name: str | None = None,
+                 web_role: int | None = None, mgr_role: int | None = None, documentgroup_id: int | None = None) -> DataFrame:
+    """The platform users that pass all filters that are set, for the user report.
+
+    Names contain the given texts; roles are held by an account of the user in
+    that realm; the document group is reached through a role of either realm.
+    """
+    users = filter_rows(platform_users, _text_filters(username=username, first_name=first_name, last_name=last_name))
+    users = users.withColumn("__oid", F.lower("oid"))
+    for realm, role in (("web", web_role), ("mgr", mgr_role)):
+        if role is not None:
+            members = role_members.where((F.col("realm") == realm) & (F.col("role") == role)).select("realm", F.col("member").alias("id"))
+            held = user_accounts(platform_users, cms_users).join(members, ["realm", "id"], "left_semi")
+            users = users.join(held.select(F.col("oid").alias("__oid")), "__oid", "left_semi")
+    if documentgroup_id is not None:
+        reached = user_groups(platform_users, cms_users, role_members, groups).where(F.col("documentgroup_id") == documentgroup_id)
+        users = users.join(reached.select(F.col("oid").alias("__oid")), "__oid", "left_semi")
+    return users.select(*platform_users.columns)
+
+
 def user_report(platform_users: DataFrame, cms_users: DataFrame, role_members: DataFrame, roles: DataFrame) -> DataFrame:
     """Per platform user: profile columns, manager flag, credentials, and roles and account ids per realm."""
     pu = platform_users.withColumn("name_key", name_key(F.col("username")))
@@ -174,11 +214,22 @@ def run_min_related(spark: SparkSession, root: str) -> DataFrame:
         "oid", F.col("ismanager").cast("int").alias("ismanager"))
 
 
-def page_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Live pages with parent title, app alias and recomputed privacy flags, ranked by parent and menu index."""
+def page_report(tables: dict[str, DataFrame], title: str | None = None, alias: str | None = None,
+                content: str | None = None, parent: int | None = None, app: str | None = None,
+                privateweb: int | None = None, privatemgr: int | None = None) -> DataFrame:
+    """Live pages with parent title, app alias and recomputed privacy flags, ranked by parent and menu index.
+
+    Filters that are set must all hold: parts of the title, alias or body, the
+    parent's id, the app's oid, and the recomputed flags. Those on stored
+    columns reach the scan of the page table.
+    """
     from contentlake.operators.relations import sort_rows
-    p = pages_with_attributes(tables, ["id", "parent", "pagetitle", "menuindex", "deleted"])
-    p = p.where(F.col("deleted") == 0)
+    site = filter_rows(tables["site_content"], [
+        F.col("deleted") == 0, *_text_filters(pagetitle=title, alias=alias, content=content),
+        None if parent is None else F.col("parent") == parent])
+    p = pages_with_attributes({**tables, "site_content": site}, ["id", "parent", "pagetitle", "menuindex"])
+    if app is not None:
+        p = p.where(F.lower("app_uid") == app.lower())
     parents = tables["site_content"].select(F.col("id").alias("__pid"), F.col("pagetitle").alias("parent_label"))
     apps = (tables["platform_apps"].select(F.lower("oid").alias("__aoid"), F.col("app_alias").alias("__alias"))
             .groupBy("__aoid").agg(F.min("__alias").alias("app_alias")))
@@ -187,6 +238,7 @@ def page_report(tables: dict[str, DataFrame]) -> DataFrame:
     j = (p.join(parents, F.col("parent") == F.col("__pid"), "left")
          .join(apps, F.lower(F.col("app_uid")) == F.col("__aoid"), "left")
          .join(flags, "id", "left"))
+    j = filter_rows(j, [None if flag is None else F.col(name) == flag for name, flag in (("privateweb", privateweb), ("privatemgr", privatemgr))])
     rows = j.select("id", "pagetitle", "parent_label", "app_alias", "privateweb", "privatemgr", "parent", "menuindex")
     ranked = sort_rows(rows, [F.col("parent").asc_nulls_first(), F.col("menuindex").asc_nulls_first()], ["id"])
     return ranked.select("id", "pagetitle", "parent_label", "app_alias", "privateweb", "privatemgr", "position")
@@ -252,3 +304,24 @@ def run_validate_rows(spark: SparkSession, root: str) -> DataFrame:
     from contentlake.operators.relations import validate_rows
     pages = read_tables(spark, root, ("site_content",))["site_content"]
     return validate_rows(pages, "id", ["alias", "pagetitle"], name_key(F.col("alias")))
+
+
+def shared_group(groups: DataFrame) -> int | None:
+    """The lowest document group that roles of both realms are granted; None if there is none."""
+    both = role_groups(groups).groupBy("documentgroup_id").agg(F.count_distinct("realm").alias("realms")).where("realms = 2")
+    return both.agg(F.min("documentgroup_id")).first()[0]
+
+
+def run_filter_reports(spark: SparkSession, root: str) -> DataFrame:
+    """What the three reports keep: private pages by title, and the roles and users of a group that both realms share."""
+    t = read_tables(spark, root, ("site_content", "site_tmplvars", "site_tmplvar_contentvalues", "platform_apps", "document_groups",
+                                  "documentgroup_names", "cms_roles", "role_members", "cms_users", "platform_users"))
+    users, accounts_, members, roles, groups = (t[n] for n in ("platform_users", "cms_users", "role_members", "cms_roles", "documentgroup_names"))
+    kept = page_report(t, title="ros", privateweb=1).select(F.lit("page").alias("report"), F.col("id").cast("string").alias("ref"))
+    group = shared_group(groups)
+    if group is None:
+        return kept
+    role_rows = role_report(roles, members, accounts_, groups, documentgroup_id=group)
+    user_rows = user_report(filter_users(users, accounts_, members, groups, documentgroup_id=group), accounts_, members, roles)
+    return (kept.unionByName(role_rows.select(F.lit("role").alias("report"), F.concat_ws(":", "realm", "id").alias("ref")))
+            .unionByName(user_rows.select(F.lit("user").alias("report"), F.lower("oid").alias("ref"))))
