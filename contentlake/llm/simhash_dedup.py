@@ -11,7 +11,8 @@ independent of each other. If the parts' thresholds add up to
 part. Dynamic programming picks the thresholds (-1: part not used) that are
 expected to give the fewest candidates, counted from the parts' values over
 all fingerprints. Fingerprints that agree in a part within its threshold are
-probed and verified on all 64 bits.
+probed together and verified on all 64 bits. Of the links among them only as
+many are returned as connect them, fewer than there are fingerprints.
 
 Where more than ``LARGEST_PROBE`` fingerprints agree in a part, comparing them
 pairwise would grow with the square of their number. Each of them is then put
@@ -28,7 +29,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.llm.common import documents, join_lookup, map_rows, stored
@@ -40,6 +41,7 @@ PARTS = 3
 LARGEST_PROBE = 64
 
 _HASHED = 1 << 16  # shingles hashed at a time
+_ALL = (1 << 64) - 1
 
 
 def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
@@ -145,6 +147,18 @@ def plan_masks(distinct: DataFrame, max_bits: int, parts: int) -> list[int]:
     return out
 
 
+def connect(prints: list[int], most: int) -> Iterator[dict]:
+    """The fewest links ``a`` < ``b`` of at most ``most`` bits that connect ``prints`` as all such links would."""
+    left = set(prints)
+    while left:
+        reached = [left.pop()]
+        for a in reached:
+            near = [b for b in left if ((a ^ b) & _ALL).bit_count() <= most]
+            yield from ({"a": min(a, b), "b": max(a, b)} for b in near)
+            left.difference_update(near)
+            reached += near
+
+
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS) -> DataFrame:
     """Links (``a`` < ``b``) that connect all fingerprints of ``distinct`` differing in at most ``max_bits`` bits.
 
@@ -153,26 +167,27 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, parts: int = PARTS
     """
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
-    apart: Column = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+
+    def links_within(groups: DataFrame) -> DataFrame:
+        return map_rows(groups.select("prints"), lambda rows: (x for r in rows for x in connect(r["prints"], max_bits)), "a long, b long")
+
     probes = distinct.select("fp", F.posexplode(F.array(*[
         F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in plan_masks(distinct, max_bits, parts)])).alias("mask", "value"))
     probes = stored(probes, "probes")
     sizes = probes.groupBy("mask", "value").count().filter("count > 1")
     sizes = stored(sizes, "probe-sizes")
     small = probes.join(sizes.filter(F.col("count") <= LARGEST_PROBE).select("mask", "value"), ["mask", "value"])
-    pairs = (small.select("mask", "value", F.col("fp").alias("a"))
-             .join(small.select("mask", "value", F.col("fp").alias("b")), ["mask", "value"])
-             .filter((F.col("a") < F.col("b")) & (apart <= max_bits)).select("a", "b"))
+    pairs = links_within(small.groupBy("mask", "value").agg(F.collect_list("fp").alias("prints")))
     # A large group's value may hold a third of all rows; there are at most rows / LARGEST_PROBE of them.
     large = join_lookup(probes.withColumn("place", F.struct("mask", "value")),
                         sizes.filter(F.col("count") > LARGEST_PROBE).select(F.struct("mask", "value").alias("place")), "place")
     near = F.array(F.col("fp"), *[F.col("fp").bitwiseXOR(F.lit(_signed(1 << b))) for b in range(64)])
     spread = large.select("fp").distinct().select("fp", F.explode(near).alias("meet"))
-    first = spread.groupBy("meet").agg(F.min("fp").alias("a"), F.collect_list("fp").alias("all")).filter(F.size("all") > 1)
-    dense = (first.select("a", F.explode("all").alias("b")).filter((F.col("a") < F.col("b")) & (apart <= max_bits)))
-    if max_bits == 1:  # the smallest of a place may be two bits away: compare all of the at most 65
-        dense = (first.select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
-                 .filter((F.col("a") < F.col("b")) & (apart <= 1)))
+    places = spread.groupBy("meet").agg(F.collect_list("fp").alias("prints")).filter(F.size("prints") > 1)
+    if max_bits == 2:
+        dense = places.select(F.array_min("prints").alias("a"), F.explode("prints").alias("b")).filter("a < b")
+    else:  # those that meet may be two bits apart
+        dense = links_within(places)
     return pairs.unionByName(dense).distinct()
 
 
