@@ -166,20 +166,12 @@ def sort_rows(df: DataFrame, keys: Sequence[Column], tie_break: Sequence[str], p
 
 def paginate(df: DataFrame, keys: Sequence[Column], tie_break: Sequence[str], offset: int,
              limit: int | None, position: str = "position") -> DataFrame:
-    """One page of the sorted rows: positions ``offset + 1`` to ``offset + limit``.
+    """One page of the sorted rows: positions ``offset + 1`` to ``offset + limit``, or all after ``offset`` without a limit.
 
-    With a limit only ``offset + limit`` rows are taken (a top-k per
-    partition); a NULL limit means all remaining rows.
+    Positions are those of ``sort_rows``, so no task holds more rows for a deeper offset.
     """
-    order = list(keys) + [F.col(c).asc() for c in tie_break]
-    if limit is None:
-        ranked = sort_rows(df, keys, tie_break, position)
-        return ranked.where(F.col(position) > offset)
-    from pyspark.sql import Window
-    top = df.orderBy(*order).limit(offset + limit)
-    w = Window.orderBy(*order)
-    return (top.withColumn(position, F.row_number().over(w).cast("long"))
-            .where(F.col(position) > offset))
+    ranked = sort_rows(df, keys, tie_break, position).where(F.col(position) > offset)
+    return ranked if limit is None else ranked.where(F.col(position) <= offset + limit)
 
 
 def filter_rows(df: DataFrame, conditions: Sequence[Column | None], combine: str = "and") -> DataFrame:

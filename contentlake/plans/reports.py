@@ -272,7 +272,8 @@ def run_list_related(spark: SparkSession, root: str) -> DataFrame:
     """Each page's child aliases (repeats kept, sorted) and its number of children."""
     from contentlake.operators.relations import list_related
     pages = read_tables(spark, root, ("site_content",))["site_content"]
-    out = list_related(pages.select("id"), ["id"], pages, ["parent"], "alias", "children",
+    children = pages.where("parent != 0")  # 0 is no page, but the parent of all root pages
+    out = list_related(pages.select("id"), ["id"], children, ["parent"], "alias", "children",
                        count_name="child_count")
     return out.select("id", "children", "child_count")
 

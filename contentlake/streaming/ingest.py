@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from contentlake.operators.sequences import prior_max
 from contentlake.plans.events import parse_events
-from contentlake.streaming.common import change_stream, read_latest, run_available, write_version
+from contentlake.streaming.common import change_stream, read_all, read_latest, run_available, write_version
 
 # The payload fields kept for each entity.
 ENTITY_FIELDS: dict[str, tuple[str, ...]] = {
@@ -31,11 +31,12 @@ SEEN = T.StructType([T.StructField("seq", T.LongType())])
 LATEST = T.StructType([T.StructField("entity", T.StringType()), T.StructField("latest", T.TimestampType())])
 
 
-def ingest_batch(batch: DataFrame, seen: DataFrame | None, latest: DataFrame | None) -> dict[str, DataFrame]:
-    """Typed tables per entity, the quarantine and the new state for one batch of events."""
-    fresh = batch.dropDuplicates(["seq"])
-    if seen is not None:
-        fresh = fresh.join(seen, "seq", "left_anti")
+def ingest_batch(batch: DataFrame, seen: DataFrame, latest: DataFrame | None) -> dict[str, DataFrame]:
+    """Typed tables per entity, the quarantine and the new state for one batch of events.
+
+    ``seen`` has the ``seq`` of all events of earlier batches; ``__seen`` of the result only those that the batch adds.
+    """
+    fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
     p = parse_events(fresh)
     p = prior_max(p, ["entity"], "seq", F.col("occurred_at"), "__prior_time")
     if latest is not None:
@@ -49,8 +50,7 @@ def ingest_batch(batch: DataFrame, seen: DataFrame | None, latest: DataFrame | N
            for e, fields in ENTITY_FIELDS.items()}
     out["quarantine"] = p.where(~F.col("valid")).select("seq", "occurred_at", "entity", "op", "entity_key",
                                                          "payload", "reason")
-    new_seen = fresh.select("seq")
-    out["__seen"] = new_seen if seen is None else seen.unionByName(new_seen)
+    out["__seen"] = fresh.select("seq")
     batch_latest = p.groupBy("entity").agg(F.max("occurred_at").alias("latest"))
     merged = batch_latest if latest is None else latest.unionByName(batch_latest)
     out["__latest"] = merged.groupBy("entity").agg(F.max("latest").alias("latest"))
@@ -62,7 +62,7 @@ def stream_ingest(spark: SparkSession, source: str, out: str, pattern: str | Non
     """Ingest the change feed files of ``source`` into ``out`` until caught up."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_latest(spark, f"{out}/state/seen", SEEN, below=batch_id)
+        seen = read_all(spark, f"{out}/state/seen", SEEN, below=batch_id)
         latest = read_latest(spark, f"{out}/state/latest", LATEST, below=batch_id)
         tables = ingest_batch(batch, seen, latest)
         for name, df in tables.items():

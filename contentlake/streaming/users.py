@@ -20,8 +20,8 @@ from contentlake.plans.user_sync import PLATFORM_COLUMNS, sync_users_from_cms
 from contentlake.schemas import PLATFORM_USERS
 from contentlake.session import scratch_path
 from contentlake.sources.tables import read_tables
-from contentlake.streaming.common import (change_stream, read_latest, run_available, version_path, versions,
-                                          write_version)
+from contentlake.streaming.common import (change_stream, read_all, read_latest, run_available, version_path,
+                                          versions, write_version)
 
 USERS = T.StructType([PLATFORM_USERS[c] for c in PLATFORM_COLUMNS])
 APPLIED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("fingerprint", T.StringType())])
@@ -45,11 +45,9 @@ def stream_user_sync(spark: SparkSession, platform_users: DataFrame, source: str
         ev = batch.where(F.col("entity") == "cms_user").distinct()
         ev = ev.withColumn("fingerprint", _fingerprint(ev))
         users = read_latest(spark, users_root, USERS, below=batch_id)
-        applied = read_latest(spark, applied_root, APPLIED, below=batch_id)
+        applied = read_all(spark, applied_root, APPLIED, below=batch_id)
         if users is None:
             users = platform_users.select(*PLATFORM_COLUMNS)
-        if applied is None:
-            applied = spark.createDataFrame([], APPLIED)
         high = applied.agg(F.max("seq")).first()[0]
         if high is None:
             fresh, stale = ev, ev.limit(0)
@@ -72,7 +70,7 @@ def stream_user_sync(spark: SparkSession, platform_users: DataFrame, source: str
             PLATFORM_USERS["credentials"].dataType)), fresh.drop("fingerprint"))
         new_users = unaffected.unionByName(synced.select(*PLATFORM_COLUMNS))
         write_version(new_users.select(*PLATFORM_COLUMNS), users_root, batch_id)
-        write_version(applied.unionByName(fresh.select("seq", "fingerprint")), applied_root, batch_id)
+        write_version(fresh.select("seq", "fingerprint"), applied_root, batch_id)
 
     kwargs = {"pattern": pattern} if pattern else {}
     run_available(change_stream(spark, source, files_per_batch=files_per_batch, **kwargs), handle,

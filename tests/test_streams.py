@@ -5,6 +5,10 @@ from __future__ import annotations
 import os
 import shutil
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+
 from contentlake.sources.tables import read_tables
 from contentlake.streaming import privacy
 from tests.compare import diff, spark_rows
@@ -74,11 +78,16 @@ def test_user_stream_equals_batch_after_restart(spark, tmp_path):
         shutil.copy2(p, feed)
     # A redelivered file: its events repeat applied ones exactly and are dropped silently.
     shutil.copy2(parts[0], feed / "change_events-redelivered.parquet")
+    # A made-up event that arrives too late: the place of an applied one, with another payload.
+    first = pq.read_table(parts[0])
+    late = first.filter(pc.equal(first["entity"], "cms_user")).slice(0, 1)
+    payload = pa.array(['{"realm": "web", "username": "late.comer"}'])
+    pq.write_table(late.set_column(late.column_names.index("payload"), "payload", payload), feed / "change_events-late.parquet")
     got = users.stream_user_sync(spark, t["platform_users"], str(feed), out)
     n, a, b = diff(spark_rows(got), want)
     assert n == 0, (a, b)
-    rejected = spark.read.parquet(f"{out}/rejected/*")
-    assert rejected.count() == 0
+    rejected = spark.read.parquet(f"{out}/rejected/*").collect()
+    assert [(r["seq"], r["reason"]) for r in rejected] == [(late["seq"][0].as_py(), "out_of_order")]
 
 
 def test_ingest_stream_equals_batch_after_restart(spark, tmp_path):
