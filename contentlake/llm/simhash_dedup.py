@@ -9,8 +9,8 @@ parts, bits that vary together in the same part, so that parts are close to
 independent of each other. If the parts' thresholds add up to
 ``max_bits - parts + 1``, every link stays within the threshold of at least one
 part. Dynamic programming picks the thresholds (-1: part not used) that are
-expected to give the fewest candidates, counted from the parts' values over
-all fingerprints. Fingerprints that agree in a part within its threshold are
+expected to give the fewest probes and candidates, counted from the parts'
+values over all fingerprints. Fingerprints that agree in a part within its threshold are
 probed together and verified on all 64 bits. Of the links among them only as
 many are returned as connect them, fewer than there are fingerprints.
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -129,16 +130,18 @@ def plan_masks(distinct: DataFrame, max_bits: int, parts: int) -> list[int]:
     groups = group_bits(counts, parts)
     masks = [sum(1 << b for b in g) for g in groups]
     values = distinct.select(F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(_signed(m))) for m in masks])).alias("part", "value"))
+    compared = F.when(F.col("count") > LARGEST_PROBE, F.col("count") * 65).otherwise(F.col("count") * (F.col("count") - 1) / 2)
     same = {r["part"]: r["pairs"] for r in values.groupBy("part", "value").count().groupBy("part")
-            .agg(F.sum(F.col("count") * (F.col("count") - 1) / 2).alias("pairs")).collect()}
+            .agg(F.sum(compared).alias("pairs")).collect()}
     ones = counts[64, :64] / max(1.0, counts[64, 64])
     odds = 2 * ones * (1 - ones) / (ones ** 2 + (1 - ones) ** 2)  # of differing to agreeing in a bit
     costs = []
     for k, g in enumerate(groups):
-        pairs, cost, grown = same.get(k, 0.0) + 1.0, [0.0], 1.0
+        pairs, candidates, cost, grown = same.get(k, 0.0) + 1.0, 0.0, [0.0], 1.0
         for t in range(max_bits + 1):
             grown *= odds[g].sum() / t if t else 1.0
-            cost.append(cost[-1] + pairs * grown)
+            candidates += pairs * grown
+            cost.append(candidates + comb(len(g), t) * counts[64, 64])  # every mask probes all fingerprints
         costs.append(cost)
     out = []
     for g, mask, t in zip(groups, masks, choose_thresholds(costs, max_bits - parts + 1)):
