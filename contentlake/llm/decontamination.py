@@ -3,14 +3,17 @@
 Texts are compared as words of letters and digits in lower case with single
 spaces between them. An item of ``m`` characters occurs in a document if a
 region of it can be turned into the item with at most ``e`` edits, about 7
-for every 100 characters.
+for every 100 characters. Of an item that isn't there whole, a passage of
+``PASSAGE_WORDS`` words in a row is enough, wherever in the item it begins; the
+same share of edits is allowed in it.
 
 By the q-gram lemma such a region shares at least ``m - q + 1 - q * e`` groups of
 ``q`` characters with the item, and their diagonals (place in the document less
 place in the item) differ by at most ``e``. So shared groups are counted in
 overlapping bands of diagonals, each wide enough that any such region lies
 whole in one; bands that reach the bound are verified by aligning the item
-with the region within the band's diagonals.
+with the region within the band's diagonals. Passages are looked for among the
+groups of their item, so they need no groups of their own.
 
 Benchmark items are read in blocks of bounded size, each compared with all
 documents. Neither documents nor their groups are shuffled.
@@ -32,6 +35,8 @@ from contentlake.llm.common import documents, map_rows
 GROUP = 10
 #: Edits allowed for each character of an item.
 EDIT_RATE = 0.07
+#: Words in a row that count as a part of an item.
+PASSAGE_WORDS = 20
 #: Characters of items that are held in memory at a time.
 BLOCK_CHARS = 4_000_000
 
@@ -72,6 +77,33 @@ def group_codes(x: np.ndarray, q: int = GROUP) -> np.ndarray:
     return codes ^ codes >> np.uint64(29)
 
 
+def allowed(size: np.ndarray, q: int, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """The edits allowed in texts of ``size`` characters, and the groups that they must share at least."""
+    # Short texts get fewer edits, so that at least one group must be shared.
+    edits = np.minimum((size * rate).astype(np.int64), (size - q) // q)
+    return edits, size - q + 1 - q * edits
+
+
+def passages(x: np.ndarray, q: int, rate: float) -> np.ndarray:
+    """(start, end, edits, least shared groups) of every passage of a longer item."""
+    spaces = np.flatnonzero(x == 32)
+    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(x))
+    if len(starts) <= PASSAGE_WORDS:
+        return np.empty((0, 4), np.int64)
+    starts, ends = starts[:1 - PASSAGE_WORDS], ends[PASSAGE_WORDS - 1:]
+    return np.stack([starts, ends, *allowed(ends - starts, q, rate)], 1)[ends - starts >= q]
+
+
+def bands(item: np.ndarray, diagonal: np.ndarray, edits: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
+    """(item, lowest diagonal, highest diagonal) of the bands in which an item shares as many groups as its bound."""
+    # Bands of 2 * step diagonals that begin every step = edits + 1: each hit lies in two.
+    first = diagonal // (edits[item] + 1) + (1 << 30)
+    found, shared = np.unique(np.concatenate([item << 32 | first, item << 32 | first - 1]), return_counts=True)
+    item, first = found >> 32, (found & 0xFFFFFFFF) - (1 << 30)
+    good = shared >= bounds[item]
+    return [(int(i), int(f * s), int((f + 2) * s - 1)) for i, f, s in zip(item[good], first[good], edits[item[good]] + 1)]
+
+
 @dataclass
 class ItemIndex:
     """The groups of a block of items, sorted by hash."""
@@ -80,6 +112,9 @@ class ItemIndex:
     texts: list[np.ndarray]
     edits: np.ndarray
     bounds: np.ndarray
+    passages: list[np.ndarray]
+    passage_edits: np.ndarray
+    passage_bounds: np.ndarray
     codes: np.ndarray
     item_of: np.ndarray
     place_of: np.ndarray
@@ -90,43 +125,53 @@ class ItemIndex:
         """Items with fewer than ``q`` compared characters can't be told from chance and are left out."""
         folded = [(i, x) for i, t in items if len(x := fold(t)[0]) >= q]
         size = np.array([len(x) for _, x in folded], np.int64)
-        # Short items get fewer edits, so that at least one group must be shared.
-        edits = np.minimum((size * rate).astype(np.int64), (size - q) // q)
+        parts = [passages(x, q, rate) for _, x in folded]
         codes = [group_codes(x, q) for _, x in folded] or [np.empty(0, np.uint64)]
         every = np.concatenate(codes)
         order = np.argsort(every, kind="stable")
         seen = np.zeros(1 << 22, bool)
         seen[every >> np.uint64(42)] = True
-        return cls([i for i, _ in folded], [x for _, x in folded], edits, size - q + 1 - q * edits, every[order],
+        return cls([i for i, _ in folded], [x for _, x in folded], *allowed(size, q, rate), parts,
+                   np.array([p[:, 2].max(initial=0) for p in parts], np.int64),
+                   np.array([p[:, 3].min(initial=1 << 40) for p in parts], np.int64), every[order],
                    np.repeat(np.arange(len(folded)), [len(c) for c in codes][:len(folded)])[order],
                    np.concatenate([np.arange(len(c)) for c in codes])[order], seen)
 
-    def candidates(self, codes: np.ndarray) -> list[tuple[int, int, int]]:
-        """(item, lowest diagonal, highest diagonal) of the bands that reach their item's bound."""
+    def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(item, place in the item, diagonal) of the shared groups, for items that share enough of them."""
         at = np.flatnonzero(self.seen[codes >> np.uint64(42)])
         low, high = np.searchsorted(self.codes, codes[at]), np.searchsorted(self.codes, codes[at], "right")
         n = high - low
-        if not n.sum():
-            return []
-        which = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-        item, diagonal = self.item_of[which], np.repeat(at, n) - self.place_of[which]
-        # Bands of 2 * step diagonals that begin every step = edits + 1: each hit lies in two.
-        step = self.edits[item] + 1
-        first = diagonal // step + (1 << 30)
-        bands = np.concatenate([item << 32 | first, item << 32 | first - 1])
-        bands, shared = np.unique(bands, return_counts=True)
-        item, first = bands >> 32, (bands & 0xFFFFFFFF) - (1 << 30)
-        good = shared >= self.bounds[item]
-        return [(int(i), int(f * s), int((f + 2) * s - 1)) for i, f, s in zip(item[good], first[good], self.edits[item[good]] + 1)]
+        which = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+        item, place = self.item_of[which], self.place_of[which]
+        enough = np.bincount(item, minlength=len(self.ids)) >= np.minimum(self.bounds, self.passage_bounds)
+        keep = enough[item]
+        return item[keep], place[keep], (np.repeat(at, n) - place)[keep]
 
     def find(self, text: str | None, q: int = GROUP) -> list[tuple[int | None, int, int, int]]:
-        """(item id, start, end, edits) of the best region of each item, in characters of ``text``."""
+        """(item id, start, end, edits) of the best region of each item, in characters of ``text``.
+
+        If the item isn't there whole, this is the region of its best passage.
+        """
         x, places = fold(text)
+        item, place, diagonal = self.hits(group_codes(x, q))
+        if not len(item):
+            return []
         best: dict[int, tuple[int, int, int]] = {}
-        for item, low, high in self.candidates(group_codes(x, q)):
-            if found := align(self.texts[item], x, low, high, int(self.edits[item])):
-                best[item] = min(best.get(item, found), found)
-        return [(self.ids[i], int(places[a]), int(places[b - 1]) + 1, e) for i, (e, a, b) in sorted(best.items())]
+        for i, low, high in bands(item, diagonal, self.edits, self.bounds):
+            if found := align(self.texts[i], x, low, high, int(self.edits[i])):
+                best[i] = min(best.get(i, found), found)
+        parts: dict[int, tuple[int, int, int]] = {}
+        for i, low, high in bands(item, diagonal, self.passage_edits, self.passage_bounds):
+            if i in best:
+                continue
+            shared = np.sort(place[(item == i) & (diagonal >= low) & (diagonal <= high)])
+            start, end, edits, bound = self.passages[i].T
+            good = np.searchsorted(shared, end - q, "right") - np.searchsorted(shared, start) >= bound
+            for a, b, most in zip(start[good].tolist(), end[good].tolist(), edits[good].tolist()):
+                if found := align(self.texts[i][a:b], x, low + a, high + a, most):
+                    parts[i] = min(parts.get(i, found), found)
+        return [(self.ids[i], int(places[a]), int(places[b - 1]) + 1, e) for i, (e, a, b) in sorted((parts | best).items())]
 
 
 def align(item: np.ndarray, x: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
@@ -160,7 +205,7 @@ def align(item: np.ndarray, x: np.ndarray, low: int, high: int, most: int) -> tu
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rate: float = EDIT_RATE, q: int = GROUP) -> DataFrame:
-    """Every document and benchmark item that occurs in it, see ``LEAKS``; ``start`` and ``end`` count characters.
+    """Every document and benchmark item that occurs in it, whole or in part, see ``LEAKS``; ``start`` and ``end`` count characters.
 
     ``items`` has ``item_id`` and ``text``. Null and empty texts hold nothing
     and occur nowhere, nor do items shorter than ``q`` compared characters.

@@ -98,6 +98,20 @@ def test_benchmark_items_exact_and_edited(spark, table, prose):
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_long_parts_of_benchmark_items(spark, table, prose):
+    items = [(k, prose(70, 200 + k)) for k in range(4)]
+    lines = [[" ".join(t.split()[a:b]) for a, b in ((0, 25), (25, 45), (45, 70))] for _, t in items]
+    edited = lines[1][2][:50] + "q" + lines[1][2][52:]
+    docs = table([(1, f"{prose(40, 1)}\n{lines[0][0]}\n{lines[0][2]}\n{prose(40, 2)}"),  # the middle line is gone
+                  (2, f"{prose(40, 3)} {edited} {prose(40, 4)}"), (3, f"{prose(40, 5)} {' '.join(items[2][1].split()[33:53])} {prose(40, 6)}"),
+                  (4, f"{prose(40, 7)} {' '.join(items[3][1].split()[33:48])} {prose(40, 8)}"), (5, items[3][1])])
+    found = {(r["doc_id"], r["item_id"]): r for r in decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert set(found) == {(1, 0), (2, 1), (3, 2), (5, 3)}
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert texts[3][found[3, 2]["start"]:found[3, 2]["end"]] == " ".join(items[2][1].split()[33:53])
+    assert found[5, 3]["end"] == len(items[3][1])
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
