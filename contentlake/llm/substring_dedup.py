@@ -1,17 +1,14 @@
-"""Passages that repeat across documents, found by content-defined chunking.
-
-A gear hash rolls over the words of a text, and a chunk ends wherever some of
-its bits are zero. Chunk ends so depend on the last few words only, and text
-inserted elsewhere doesn't shift them. Chunks are compared by digest over all
-documents. A run of repeated chunks of ``LEAST_WORDS`` words or more is a
-repeated passage.
-
-A passage's first and last words lie in chunks that it doesn't fill. So a run
-that is shorter, but could reach the length without taking in a whole chunk
-that doesn't repeat, is decided by comparing its possible windows of exactly
-``LEAST_WORDS`` words; few texts have any. Windows inside of longer runs aren't
-among them, so a passage of barely the length can be missed in a text if all
-other texts that hold it share a longer one there.
+"""Passages that repeat across documents, found by content-defined anchors.
+
+A passage repeats if each of its words lies in a window of ``LEAST_WORDS`` words
+that another document has too. A window's anchor is the smallest hash among its
+groups of half as many words. It depends on the window's words only, so equal
+windows have equal anchors wherever they are, and only windows whose anchor
+occurs in several documents need be compared.
+
+Neighbouring windows mostly share their anchor, and such a stretch is one row.
+Where all stretches of an anchor are equal, as inside of long copies, they
+repeat as a whole; else their windows are compared one by one, by digest.
 """
 
 from __future__ import annotations
@@ -25,13 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contentlake.llm.common import documents, join_lookup, map_rows, stored
+from contentlake.llm.decontamination import group_codes
 
 #: Words from which on a repeated passage counts.
 LEAST_WORDS = 50
-#: A chunk has this many words on average; a power of two.
-CHUNK_WORDS = 8
 
-_WINDOW = 4  # words that decide whether a chunk ends
 _WORD = re.compile(r"[^ \t\n\v\f\r]+")
 
 
@@ -40,39 +35,37 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def chunk_starts(gear: np.ndarray) -> np.ndarray:
-    """Where the chunks of a text begin, and its number of words; ``gear`` has a random number for each word."""
-    rolled = gear.copy()
-    for k in range(1, _WINDOW):
-        rolled[k:] += gear[:-k] << np.uint64(k)
-    ends = np.flatnonzero((rolled >> np.uint64(32)) & np.uint64(CHUNK_WORDS - 1) == 0) + 1
-    return np.unique(np.concatenate([[0], ends, [len(gear)]]))
-
-
-def chunk_digests(gear: np.ndarray, starts: np.ndarray) -> list[int]:
-    """A signed 64-bit digest of each chunk together with the words that decided its beginning."""
-    raw = gear.tobytes()
-    spans = zip(np.maximum(starts[:-1] - _WINDOW, 0).tolist(), starts[1:].tolist())
-    return np.array([xxhash.xxh3_64_intdigest(raw[a * 8:b * 8]) for a, b in spans], np.uint64).view(np.int64).tolist()
-
-
-def find_runs(starts: np.ndarray, repeated: np.ndarray, least: int) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Runs of repeated chunks with ``least`` words or more, as (first word, end), and where windows begin that must be compared."""
-    words, edges = int(starts[-1]), np.flatnonzero(np.diff(np.concatenate([[0], repeated, [0]])))
-    runs = [(a, b) for a, b in zip(starts[edges[::2]].tolist(), starts[edges[1::2]].tolist()) if b - a >= least]
-    if words < least:
-        return runs, np.empty(0, np.int64)
-    # A window can't repeat if it holds a whole chunk that doesn't, nor need it be compared if it meets a run.
-    out = np.zeros(words - least + 2, np.int64)
-    # The chunks at a text's ends may be parts of longer ones elsewhere, so they exclude nothing.
-    single = np.flatnonzero(~repeated & (starts[:-1] >= _WINDOW) & (starts[1:] < words))
-    low = np.concatenate([starts[single + 1] - least, [a - least + 1 for a, _ in runs]]).astype(np.int64)
-    high = np.concatenate([starts[single] - _WINDOW, [b - 1 for _, b in runs]]).astype(np.int64)
-    low, high = np.clip(low, 0, words - least + 1), np.clip(high, -1, words - least)
-    real = low <= high
-    np.add.at(out, low[real], 1)
-    np.add.at(out, high[real] + 1, -1)
-    return runs, np.flatnonzero(np.cumsum(out)[:-1] == 0)
+def stretches(words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """(anchor, first window, end) of each stretch of windows with one anchor; a window is named by its first word."""
+    if len(words) < least:
+        return []
+    group = max(least // 2, 1)
+    low, length, full = group_codes(words, group), 1, least - group + 1
+    while length < full:  # the smallest hash of ever longer parts of the windows
+        step = min(length, full - length)
+        low, length = np.minimum(low[:-step], low[step:]), length + step
+    starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
+    return list(zip(low[starts].view(np.int64).tolist(), starts.tolist(), [*starts[1:].tolist(), len(low)]))
+
+
+def digest_of(raw: bytes, start: int, end: int) -> int:
+    """A signed 64-bit digest of some words, given the bytes of all words' hashes."""
+    x = xxhash.xxh3_64_intdigest(raw[start * 8:end * 8])
+    return x - (1 << 64) if x >> 63 else x
+
+
+def distinct_windows(raw: bytes, start: int, end: int, least: int) -> list[tuple[int, int, int]]:
+    """(digest, first word, end) of the windows of a stretch; equal ones that meet, as in a phrase said over and over, are one."""
+    found: list[list[int]] = []
+    latest: dict[int, list[int]] = {}
+    for a in range(start, end):
+        digest = digest_of(raw, a, a + least)
+        if (same := latest.get(digest)) and a <= same[2]:
+            same[2] = a + least
+        else:
+            latest[digest] = [digest, a, a + least]
+            found.append(latest[digest])
+    return [(d, a, b) for d, a, b in found]
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -87,36 +80,31 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     def cut(rows: list[dict]) -> Iterator[dict]:
         for r in rows:
-            gear = word_hashes(r["text"])
-            if len(gear) >= least:
-                for n, digest in enumerate(chunk_digests(gear, chunk_starts(gear))):
-                    yield {"doc_id": r["doc_id"], "n": n, "digest": digest}
-
-    chunks = stored(map_rows(docs, cut, "doc_id long, n int, digest long"), "chunks")
-    known = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count"))
-    known = stored(known.filter("first < last").drop("last"), "repeated-chunks")
-    marks = (join_lookup(chunks, known.drop("count"), "digest", counts=known.select("digest", "count"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("n", "first")).alias("chunks")))
+            words = word_hashes(r["text"])
+            raw = words.tobytes()
+            for anchor, a, b in stretches(words, least):
+                yield {"doc_id": r["doc_id"], "anchor": anchor, "digest": digest_of(raw, a, b - 1 + least)}
+
+    anchors = stored(map_rows(docs, cut, "doc_id long, anchor long, digest long"), "anchors")
+    known = (anchors.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count"),
+                                           (F.min("digest") == F.max("digest")).alias("equal")).filter("first < last"))
+    # No first document: the anchor's windows must be compared.
+    known = stored(known.select("anchor", F.when(F.col("equal"), F.col("first")).alias("first"), "count"), "repeated-anchors")
+    marks = (join_lookup(anchors.select("doc_id", "anchor"), known.drop("count"), "anchor", counts=known.select("anchor", "count"))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first")).alias("anchors")))
 
     def inspect(rows: list[dict]) -> Iterator[dict]:
         for r in rows:
-            gear = word_hashes(r["text"])
-            starts = chunk_starts(gear) if len(gear) else np.zeros(1, np.int64)
-            first = np.full(len(starts) - 1, -1, object)
-            for c in r["chunks"]:
-                if c["n"] < len(first):
-                    first[c["n"]] = c["first"]
-            runs, windows = find_runs(starts, np.array([f != -1 for f in first], bool), least)
-            if not runs and not len(windows):
-                continue
-            places = [m.span() for m in _WORD.finditer(r["text"])]
-            for a, b in runs:
-                among = first[np.searchsorted(starts, a):np.searchsorted(starts, b)]
-                yield {"doc_id": r["doc_id"], "start": places[a][0], "end": places[b - 1][1], "first_doc_id": min(among)}
-            raw = gear.tobytes()
-            for a in windows.tolist():
-                digest = int(np.uint64(xxhash.xxh3_64_intdigest(raw[a * 8:(a + least) * 8])).view(np.int64))
-                yield {"doc_id": r["doc_id"], "start": places[a][0], "end": places[a + least - 1][1], "digest": digest}
+            words, firsts = word_hashes(r["text"]), {x["anchor"]: x["first"] for x in r["anchors"]}
+            raw, places = words.tobytes(), [m.span() for m in _WORD.finditer(r["text"] or "")]
+            for anchor, a, b in stretches(words, least):
+                if anchor not in firsts:
+                    continue
+                if (first := firsts[anchor]) is not None:
+                    yield {"doc_id": r["doc_id"], "start": places[a][0], "end": places[b + least - 2][1], "first_doc_id": first}
+                    continue
+                for digest, start, end in distinct_windows(raw, a, b, least):
+                    yield {"doc_id": r["doc_id"], "start": places[start][0], "end": places[end - 1][1], "digest": digest}
 
     found = stored(map_rows(docs.join(marks, "doc_id"), inspect, "doc_id long, start long, end long, first_doc_id long, digest long"), "passages")
     windows = found.filter("digest is not null").drop("first_doc_id")

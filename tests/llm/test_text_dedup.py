@@ -111,3 +111,38 @@ def test_passages_that_documents_share(table, prose):
     assert {texts[i][r["start"]:r["end"]] for i, r in found.items()} == {shared}
     cut = by_id(substring_dedup.drop_passages(docs, substring_dedup.repeated_passages(docs)))
     assert shared in cut[0]["text"] and all(shared not in cut[k]["text"] for k in range(1, 6)) and cut[22]["text"] is None
+
+
+def plain_passages(docs, least):
+    """(doc_id, first word, end) of every repeated passage and its first document, comparing all windows."""
+    holders = {}
+    for i, text in docs:
+        words = text.split()
+        for a in range(len(words) - least + 1):
+            holders.setdefault(tuple(words[a:a + least]), set()).add(i)
+    found = {}
+    for i, text in docs:
+        words, spans = text.split(), []
+        for a in range(len(words) - least + 1):
+            if len(among := holders[tuple(words[a:a + least])]) > 1:
+                if spans and a < spans[-1][1]:
+                    spans[-1][1:] = a + least, min(spans[-1][2], *among)
+                else:
+                    spans.append([a, a + least, min(among)])
+        found |= {(i, a, b): first for a, b, first in spans}
+    return found
+
+
+def passages_in_words(docs, found):
+    texts = dict(docs)
+    count = lambda i, end: len(texts[i][:end].split())
+    return {(r["doc_id"], count(r["doc_id"], r["start"]), count(r["doc_id"], r["end"])): r["first_doc_id"] for r in found.collect()}
+
+
+def test_passages_that_are_all_that_documents_share(table, prose):
+    docs = []
+    for k in range(150):  # of barely the length, and of one phrase said over and over
+        shared = prose(50, 1000 + k) if k % 3 else " ".join([prose(8, 1000 + k)] * 25)
+        docs += [(2 * k + j, f"{prose(20 + k % 7, 2000 + 2 * k + j)} {shared} {prose(30, 3000 + 2 * k + j)}") for j in range(2)]
+    found = passages_in_words(docs, substring_dedup.repeated_passages(table(docs)))
+    assert len(found) == 300 and found == plain_passages(docs, 50)
