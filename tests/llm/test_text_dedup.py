@@ -146,3 +146,13 @@ def test_passages_that_are_all_that_documents_share(table, prose):
         docs += [(2 * k + j, f"{prose(20 + k % 7, 2000 + 2 * k + j)} {shared} {prose(30, 3000 + 2 * k + j)}") for j in range(2)]
     found = passages_in_words(docs, substring_dedup.repeated_passages(table(docs)))
     assert len(found) == 300 and found == plain_passages(docs, 50)
+
+
+def test_short_passages_inside_of_longer_ones(table, prose):
+    docs = []
+    for k in range(20):
+        longer = prose(140, 5000 + k)
+        docs += [(3 * k + j, f"{prose(20, 6000 + 3 * k + j)} {longer} {prose(20, 7000 + 3 * k + j)}") for j in range(2)]
+        docs.append((3 * k + 2, f"{prose(30, 8000 + k)} {' '.join(longer.split()[40 + k:90 + k])} {prose(30, 9000 + k)}"))
+    found = passages_in_words(docs, substring_dedup.repeated_passages(table(docs)))
+    assert len(found) == 60 and found == plain_passages(docs, 50)
