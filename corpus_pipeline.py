@@ -34,9 +34,12 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash_dedup.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(COLUMNS)
+    """Keep one row of each group of near duplicates: of the smallest ``doc_id``, and without one only if none has any."""
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select(COLUMNS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from contentlake.llm import line_dedup, simhash_dedup, substring_dedup
 from contentlake.llm.components import connected_components
 
@@ -156,3 +157,11 @@ def test_short_passages_inside_of_longer_ones(table, prose):
         docs.append((3 * k + 2, f"{prose(30, 8000 + k)} {' '.join(longer.split()[40 + k:90 + k])} {prose(30, 9000 + k)}"))
     found = passages_in_words(docs, substring_dedup.repeated_passages(table(docs)))
     assert len(found) == 60 and found == plain_passages(docs, 50)
+
+
+def test_one_row_of_each_group_stays(spark, prose):
+    texts = [prose(400, 60 + k) for k in range(4)]
+    rows = [(9, texts[0]), (4, texts[0]), (4, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "x", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((texts.index(r["text"]), r["doc_id"]) for r in kept) == [(0, 4), (1, None), (2, None), (3, 7)]
