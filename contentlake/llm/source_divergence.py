@@ -218,10 +218,10 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
 
     whole = groups.groupBy("lang").agg(F.sum("total").alias("all"))
     above = (postings.select("lang", "term", F.aggregate("counts", F.lit(0).cast("long"), lambda s, x: s + x).alias("n"), "sources", "counts")
-             .join(whole.join(kept, "lang"), "lang").withColumn("q", share(F.col("n"), F.col("all"), F.col("kept")))
+             .join(F.broadcast(whole.join(kept, "lang")), "lang").withColumn("q", share(F.col("n"), F.col("all"), F.col("kept")))
              .select("lang", "term", "q", "kept", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
              .select("lang", "term", "q", "kept", F.col("x.sources").alias("source"), F.col("x.counts").alias("count"))
-             .join(groups.select("lang", "source", "total"), ["lang", "source"])
+             .join(F.broadcast(groups.select("lang", "source", "total")), ["lang", "source"])
              .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                      (share(F.col("count"), F.col("total"), F.col("kept")) - F.col("q")).alias("value")).filter("value > 0"))
     rank = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
