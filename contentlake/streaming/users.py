@@ -1,84 +1,53 @@
 """Platform users kept in step with CMS account events arriving on the change feed.
 
 Each micro-batch applies its account events, in ``seq`` order, with the
-batch job (``plans.user_sync.sync_users_from_cms``) to the users of the
-previous version that hold a name the events touch (the job changes no
-other user), so the work follows the batch, and the final table equals one
-batch run over the whole feed when the feed arrives in ``seq`` order. The
-state also records the highest applied ``seq`` and a fingerprint of every
-applied event: an event at or below that ``seq`` is dropped silently when it
-repeats an applied one exactly, and reported as rejected otherwise.
+batch job (``plans.user_sync.sync_users_from_cms``) to the users that hold a
+name the events touch (the job changes no other user) and writes only those.
+So the work follows the batch, and the final table equals one batch run over
+the whole feed when the feed arrives in ``seq`` order. Events that come too
+late are dropped silently if they repeat applied ones exactly, and reported as
+rejected otherwise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from contentlake.plans.user_sync import PLATFORM_COLUMNS, sync_users_from_cms
-from contentlake.schemas import PLATFORM_USERS
-from contentlake.session import scratch_path
+from contentlake.functions.text import name_key
+from contentlake.plans.user_sync import PLATFORM_COLUMNS, account_events, sync_users_from_cms
+from contentlake.session import materialize, scratch_path
 from contentlake.sources.tables import read_tables
-from contentlake.streaming.common import (change_stream, read_all, read_latest, run_available, version_path,
-                                          versions, write_version)
-
-USERS = T.StructType([PLATFORM_USERS[c] for c in PLATFORM_COLUMNS])
-APPLIED = T.StructType([T.StructField("seq", T.LongType()), T.StructField("fingerprint", T.StringType())])
-
-
-def _fingerprint(df: DataFrame):
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+from contentlake.streaming.common import change_stream, run_available, write_version
+from contentlake.streaming.state import KeyedTable, in_order
 
 
 def stream_user_sync(spark: SparkSession, platform_users: DataFrame, source: str, out: str,
                      pattern: str | None = None, files_per_batch: int | None = 1) -> DataFrame:
     """Run the CMS-to-platform stream over ``source`` until caught up; return the platform users.
 
-    Under ``out``: ``users`` and ``applied`` are versioned per micro-batch,
-    ``rejected/v=<n>`` lists batch ``n``'s out-of-order events and
+    Under ``out``: ``users`` holds the state, ``rejected/v=<n>`` lists batch ``n``'s out-of-order events and
     ``checkpoint`` holds the stream's progress.
     """
-    users_root, applied_root = f"{out}/users", f"{out}/applied"
+    users = KeyedTable(f"{out}/users", platform_users.select(*PLATFORM_COLUMNS), "oid")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ev = batch.where(F.col("entity") == "cms_user").distinct()
-        ev = ev.withColumn("fingerprint", _fingerprint(ev))
-        users = read_latest(spark, users_root, USERS, below=batch_id)
-        applied = read_all(spark, applied_root, APPLIED, below=batch_id)
-        if users is None:
-            users = platform_users.select(*PLATFORM_COLUMNS)
-        high = applied.agg(F.max("seq")).first()[0]
-        if high is None:
-            fresh, stale = ev, ev.limit(0)
-        else:
-            fresh, stale = ev.where(F.col("seq") > high), ev.where(F.col("seq") <= high)
-        rejected = stale.join(applied.select("fingerprint"), "fingerprint", "left_anti")
-        write_version(rejected.drop("fingerprint").withColumn("reason", F.lit("out_of_order")),
-                      f"{out}/rejected", batch_id)
+        fresh, late = in_order(batch.where(F.col("entity") == "cms_user").distinct(), out, batch_id)
+        write_version(late.withColumn("reason", F.lit("out_of_order")), f"{out}/rejected", batch_id)
         # Only users holding a name that this batch's events touch can change.
-        from contentlake.plans.user_sync import account_events
-        from contentlake.functions.text import name_key
-        touched_ev = account_events(fresh.drop("fingerprint"))
-        touched = (touched_ev.select(F.col("k").alias("__k"))
-                   .unionByName(touched_ev.where(F.col("o").isNotNull()).select(F.col("o").alias("__k")))
-                   .distinct())
-        keyed = users.withColumn("__k", name_key(F.col("username")))
-        affected = keyed.join(touched, "__k", "left_semi").drop("__k")
-        unaffected = keyed.join(touched, "__k", "left_anti").drop("__k")
-        synced = sync_users_from_cms(affected.withColumn("credentials", F.array().cast(
-            PLATFORM_USERS["credentials"].dataType)), fresh.drop("fingerprint"))
-        new_users = unaffected.unionByName(synced.select(*PLATFORM_COLUMNS))
-        write_version(new_users.select(*PLATFORM_COLUMNS), users_root, batch_id)
-        write_version(fresh.select("seq", "fingerprint"), applied_root, batch_id)
+        events = account_events(fresh)
+        touched = materialize(events.select(F.explode(F.array("k", "o")).alias("k")).where("k is not null").distinct())
+        if touched.isEmpty():
+            return
+        affected = materialize(users.read(below=batch_id).withColumn("k", name_key(F.col("username")))
+                               .join(touched, "k", "left_semi").drop("k"))
+        synced = materialize(sync_users_from_cms(affected, fresh).select(*PLATFORM_COLUMNS))
+        users.write(synced, affected.select("oid").unionByName(synced.select("oid")), batch_id)
 
     kwargs = {"pattern": pattern} if pattern else {}
     run_available(change_stream(spark, source, files_per_batch=files_per_batch, **kwargs), handle,
                   f"{out}/checkpoint")
-    done = versions(spark, users_root)
-    if not done:
-        return platform_users.select(*PLATFORM_COLUMNS)
-    return spark.read.schema(USERS).parquet(version_path(users_root, done[-1]))
+    return users.read()
 
 
 def run_stream_user_sync(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import shutil
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from contentlake.sources.tables import read_tables
 from contentlake.streaming import privacy
@@ -90,6 +91,38 @@ def test_user_stream_equals_batch_after_restart(spark, tmp_path):
     assert [(r["seq"], r["reason"]) for r in rejected] == [(late["seq"][0].as_py(), "out_of_order")]
 
 
+@pytest.mark.parametrize("snapshot", ["sf0.001", "odd"])
+def test_account_stream_equals_sequential_model_after_restart(spark, tmp_path, monkeypatch, snapshot):
+    from contentlake.streaming import accounts, state
+    from tests import user_model
+    monkeypatch.setattr(state, "MERGE_EVERY", 2)
+    root = os.path.join(data_root(), snapshot)
+    if not os.path.isdir(root):
+        pytest.skip("no such snapshot")
+    t = read_tables(spark, root, ("platform_users", "cms_users", "change_events"))
+    want, rejected, names = user_model.sync_to_cms(
+        *([r.asDict(recursive=True) for r in t[n].collect()] for n in ("platform_users", "cms_users", "change_events")), ("create", "update", "delete"))
+    feed, parts = _cut_feed(tmp_path, root, 4)
+    out = str(tmp_path / "out")
+    for p in parts[:2]:
+        shutil.copy2(p, feed)
+    accounts.stream_users_to_cms(spark, t["platform_users"], t["cms_users"], str(feed), out)
+    for p in parts[2:]:
+        shutil.copy2(p, feed)
+    # A made-up event that arrives too late.
+    first = pq.read_table(parts[0])
+    late = first.filter(pc.equal(first["entity"], "platform_user")).slice(0, 1)
+    payload = pa.array(['{"oid": "0x1", "username": "late.comer"}'])
+    pq.write_table(late.set_column(late.column_names.index("payload"), "payload", payload), feed / "change_events-late.parquet")
+    done = accounts.stream_users_to_cms(spark, t["platform_users"], t["cms_users"], str(feed), out)
+    columns = ["realm", "username", "fullname", "email", "language"]
+    n, a, b = diff(spark_rows(done["accounts"].select(columns)), want)
+    assert n == 0, (a, b)
+    assert {r["oid"]: r["username"] for r in done["platform_users"].collect()} == names
+    found = spark.read.parquet(f"{out}/rejected/*").collect()
+    assert sorted((r["seq"], r["reason"]) for r in found) == sorted(rejected + [(late["seq"][0].as_py(), "out_of_order")])
+
+
 def test_ingest_stream_equals_batch_after_restart(spark, tmp_path):
     from pyspark.sql import functions as F
     from contentlake.plans.events import ingest_change_events

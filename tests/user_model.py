@@ -101,8 +101,9 @@ def _last_setting(settings, name):
     return vals[-1] if vals else None
 
 
-def sync_to_cms(platform_users, cms_users, events):
-    """Returns (accounts, rejected): accounts as (realm, username, fullname, email, language)."""
+def sync_to_cms(platform_users, cms_users, events, ops=("create", "update")):
+    """Returns (accounts, rejected, names): accounts as (realm, username, fullname, email, language),
+    names from each platform user's oid."""
     pname, holders = {}, {}
     for u in platform_users:
         pname[u["oid"].lower()] = u["username"]
@@ -120,20 +121,27 @@ def sync_to_cms(platform_users, cms_users, events):
     seen, evs = set(), []
     for e in events:
         t = (e["seq"], e["entity"], e["op"], e["entity_key"], e["payload"], e["occurred_at"])
-        if t in seen or e["entity"] != "platform_user" or e["op"] not in ("create", "update"):
+        if t in seen or e["entity"] != "platform_user" or e["op"] not in ops:
             continue
         seen.add(t)
         p = parsed(e["payload"], ["username", "oid"])
         if p is not None:
-            evs.append((e["seq"], p))
+            evs.append((e["seq"], e["op"], p))
     rejected = []
-    for seq, p in sorted(evs, key=lambda x: x[0]):
+    for seq, op, p in sorted(evs, key=lambda x: x[0]):
         new = str(p["username"]).strip(" ")
         nk = new.lower()
         oid = str(p["oid"]).lower()
         if new == "":
             rejected.append((seq, "empty_name"))
             continue
+        if op == "delete":
+            holders.get(key(pname.pop(oid, None)), set()).discard(oid)
+            own = cms.get(nk, {})
+            own.pop("web" if "web" in own else "mgr", None)
+            if not own:
+                cms.pop(nk, None)
+            continue
         prev = p.get("previous_username")
         prev = prev.strip(" ") if isinstance(prev, str) else ""
         old = prev if prev != "" else pname.get(oid)
@@ -180,4 +188,4 @@ def sync_to_cms(platform_users, cms_users, events):
         holders.setdefault(nk, set()).add(oid)
     accounts = [(realm, a["username"], a["fullname"], a["email"], a["language"])
                 for accs_by_realm in cms.values() for realm, accs in accs_by_realm.items() for a in accs]
-    return accounts, rejected
+    return accounts, rejected, pname
