@@ -253,11 +253,15 @@ def page_events(events: DataFrame, op: str) -> DataFrame:
 
 
 def _completion_base(tables: dict[str, DataFrame], ids: DataFrame) -> DataFrame:
-    p = pages_with_attributes(tables, ["id", "parent", "alias", "pagetitle", "menuindex"])
-    targets = p.join(ids, "id", "left_semi")
-    parents = pages_with_attributes(tables, ["id", "alias"]).select(
-        F.col("id").alias("__pid"), F.col("alias").alias("__palias"), F.col("app_uid").alias("__papp"))
-    return targets.join(parents, (F.col("parent") == F.col("__pid")) & (F.col("parent") > 0), "left")
+    """The pages of ``ids`` with their attributes and their parents'; the attributes of other pages aren't pivoted."""
+    site = tables["site_content"].select("id", "parent", "alias", "pagetitle", "menuindex")
+    targets = site.join(ids, "id", "left_semi")
+    named = targets.select(F.explode(F.array("id", "parent")).alias("id")).distinct()
+    values = tables["site_tmplvar_contentvalues"].join(named.select(F.col("id").alias("contentid")), "contentid", "left_semi")
+    p = pages_with_attributes({**tables, "site_content": site.join(named, "id", "left_semi"), "site_tmplvar_contentvalues": values})
+    parents = p.select(F.col("id").alias("__pid"), F.col("alias").alias("__palias"), F.col("app_uid").alias("__papp"))
+    return (p.join(ids, "id", "left_semi")
+            .join(parents, (F.col("parent") == F.col("__pid")) & (F.col("parent") > 0), "left"))
 
 
 def _nonempty(c: Column) -> Column:

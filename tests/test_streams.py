@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from contentlake.operators.attributes import name_dictionary
 from contentlake.sources.tables import read_tables
 from contentlake.streaming import privacy
 from tests.compare import diff, spark_rows
@@ -62,6 +63,12 @@ def test_page_stream_equals_batch_after_restart(spark, tmp_path):
     got = pages.stream_page_events(spark, tables, str(feed), out).select("id", "kind", "default_position", "alias")
     # Aliases of copies without one and positions are fixed; only generated UIDs may differ.
     n, a, b = diff(spark_rows(got), spark_rows(want))
+    # The attribute rows say the same as the completed pages, each of which has a UID.
+    names = {r["tmplvar_id"]: r["name"] for r in name_dictionary(tables["site_tmplvars"]).collect()}
+    rows = {(r["contentid"], names[r["tmplvarid"]]): r["value"] for r in pages.page_attribute_rows(spark, out).read().collect()}
+    positions = {r["id"]: r["default_position"] for r in got.collect()}
+    assert {i for i, name in rows if name == "PageUID"} == set(positions)
+    assert {i: v for (i, name), v in rows.items() if name == "PageDefaultParentAlias"} == {i: v for i, v in positions.items() if v is not None}
     assert n == 0, (a, b)
 
 
