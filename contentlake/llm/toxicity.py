@@ -27,8 +27,6 @@ from contentlake.llm.common import crc_of, documents, map_rows, stored
 
 #: Labelled documents that are learned from: those with the smallest hashes of their ids.
 SAMPLE_ROWS = 20_000
-#: Most insults that are learned.
-LEXICON_TERMS = 5_000
 #: Toxic documents that must hold a term, and the least logarithm of its odds.
 LEAST_DOCUMENTS, LEAST_ODDS = 3, 1.5
 
@@ -119,16 +117,16 @@ class Reader:
         words = _WORDS.findall((text or "").lower())
         read, sums, total, best = [self._symbol(w) for w in words], dict.fromkeys(KINDS, 0.0), 0.0, 0.0
         at = 0
-        hot = [i for i, (s, _) in enumerate(read) if s in (INSULT, THREAT)]
-        while hot:
-            # Only clauses that hold an insult or a threat need reading.
-            start = end = hot[0]
+        for hot, (s, _) in enumerate(read):
+            # Only clauses that hold an insult or a threat need reading, each of them once.
+            if hot < at or s not in (INSULT, THREAT):
+                continue
+            start = end = hot
             while start > at and words[start - 1] not in _ENDS:
                 start -= 1
             while end < len(words) and words[end] not in _ENDS:
                 end += 1
             clause, at = read[start:end], end
-            hot = [i for i in hot if i >= end]
             symbols = [s for s, _ in clause]
             for step in GRAMMAR:
                 symbols = step.run(symbols)
@@ -151,7 +149,10 @@ class Grammar:
 
 
 def learn_insults(labelled: DataFrame) -> dict[str, float]:
-    """Terms that toxic documents hold far more often than others, with the logarithm of the odds."""
+    """Terms that toxic documents hold far more often than others, with the logarithm of the odds.
+
+    ``labelled`` is a sample of bounded size, and with it the number of its terms.
+    """
     def terms(rows: list[dict]) -> Iterator[dict]:
         for r in rows:
             words = set(_WORDS.findall((r["text"] or "").lower())) - _ENDS
@@ -163,8 +164,7 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     counts = map_rows(labelled, terms, "term string, toxic int").groupBy("term").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     odds = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("good") + 0.5) / (clean + 1))
-    best = (counts.filter(F.col("bad") >= LEAST_DOCUMENTS).withColumn("odds", odds).filter(F.col("odds") >= LEAST_ODDS)
-            .orderBy(F.col("odds").desc(), F.col("bad").desc(), "term").limit(LEXICON_TERMS))
+    best = counts.filter(F.col("bad") >= LEAST_DOCUMENTS).withColumn("odds", odds).filter(F.col("odds") >= LEAST_ODDS)
     return {r["term"]: r["odds"] for r in best.collect()}
 
 
@@ -205,7 +205,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_ROWS)
 
 
 def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts score like a text without attacks."""
+    """``doc_id`` and ``score`` (0 to 1) of every row; null and empty texts score like a text without attacks, repeated rows alike."""
     reader = Reader(grammar.insults)
 
     def score(rows: list[dict]) -> Iterator[dict]:
