@@ -91,23 +91,39 @@ def mean_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda s, p: s + table[p]) / F.greatest(F.size(pairs), F.lit(1))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def outside(strings: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``strings`` (``row``, ``doc_id``, ``start``, ``end``, ``value``) that none of a row's ``spans`` overlaps.
+
+    In the order of places, a string is compared with the span that reaches
+    furthest of those that start before its end.
+    """
+    places = (strings.select("row", "doc_id", F.col("end").alias("at"), F.lit(0).alias("span"), "start", "end", "value")
+              .unionByName(spans.select("row", "doc_id", F.col("start").alias("at"), F.lit(1).alias("span"), "start", "end", "value")))
+    before = Window.partitionBy("row").orderBy("at", "span").rowsBetween(Window.unboundedPreceding, 0)
+    reach = F.max(F.when(F.col("span") == 1, F.col("end"))).over(before)
+    return places.withColumn("reach", reach).filter("span = 0 and (reach is null or reach <= start)").select("row", "doc_id", "start", "end", "value")
+
+
+def find_secrets(docs: DataFrame, samples: DataFrame | None = None) -> DataFrame:
     """Per row of ``docs`` its ``doc_id`` and ``spans``, a sorted array of ``start``, ``rank``, ``end`` and ``kind``.
 
     ``rank`` orders kinds: those of the patterns first, then ``model``, for
-    strings outside of the patterns' spans. The models learn from the table
-    itself: strings that a pattern marks are samples of random ones, all
-    others of ordinary ones. Places count characters, ``end`` excluded. Null
+    strings outside of the patterns' spans. The models learn from ``samples``
+    (see ``learn_ratios``). Without any they learn from the table itself:
+    strings that a pattern marks are samples of random ones, all others of
+    ordinary ones. Places count characters, ``end`` excluded. Null
     and empty texts have no spans; repeated rows have repeated results.
     """
     every = stored(find_strings(docs), "strings")
     marked = every.filter("kind != 'model' and start is not null")
     strings = every.filter("kind = 'model' and start is not null")
-    inside = strings.join(marked.select("row", F.col("start").alias("a"), F.col("end").alias("b")), "row").filter("start < b and a < end")
-    free = stored(strings.join(inside.select("row", "start").distinct(), ["row", "start"], "left_anti"), "strings")
-    ratios = learn_ratios(marked.select("value", F.lit(True).alias("random"))
-                          .unionByName(free.select("value", F.lit(False).alias("random"))))
-    spans = every.filter("kind != 'model'").unionByName(free.filter(mean_ratio(F.col("value"), ratios) >= LEAST_RATIO))
+    free = stored(outside(strings, marked), "strings")
+    if samples is None:
+        samples = (marked.select("value", F.lit(True).alias("random"))
+                   .unionByName(free.select("value", F.lit(False).alias("random"))))
+    ratios = learn_ratios(samples)
+    found = free.filter(mean_ratio(F.col("value"), ratios) >= LEAST_RATIO).withColumn("kind", F.lit("model"))
+    spans = every.filter("kind != 'model'").unionByName(found)
     rank = F.array_position(F.array(*[F.lit(k) for k, *_ in PATTERNS], F.lit("model")), F.col("kind"))
     span = F.when(F.col("start").isNotNull(), F.struct("start", rank.alias("rank"), "end", "kind"))
     return spans.groupBy("row", "doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans")).select("doc_id", "spans")

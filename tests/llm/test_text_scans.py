@@ -85,6 +85,40 @@ def test_character_models_tell_random_strings_from_identifiers(spark):
     assert np.mean([r["random"] == r["found"] for r in rows]) > 0.97
 
 
+def test_models_find_secrets_that_no_pattern_knows(spark, table, prose):
+    import random
+    rng = random.Random(5)
+    # Keys made up for the test, without a name before them.
+    key = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(32))
+    name = lambda: "_".join(rng.choice(["user", "session", "config", "handler", "default", "request", "manager", "count", "index"]) for _ in range(5))
+    samples = spark.createDataFrame([(f(), f is key) for f in (key, name) for _ in range(300)], "value string, random boolean")
+    texts = [(k, f"{prose(5, k)} {(key, name)[k % 2]()} {prose(5, k + 99)}") for k in range(60)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.find_secrets(table(texts), samples).collect()}
+    assert all(s["kind"] == "model" and len(texts[k][1][s["start"]:s["end"]]) == 32 for k in found for s in found[k])
+    assert sum(bool(found[k]) for k in range(0, 60, 2)) >= 27 and sum(bool(found[k]) for k in range(1, 60, 2)) <= 1
+
+
+def test_strings_inside_of_spans(spark):
+    rng = np.random.default_rng(3)
+    make = lambda n: [(int(r), 0, int(a), int(a + e), "x") for r, a, e in zip(rng.integers(0, 40, n), rng.integers(0, 60, n), rng.integers(1, 9, n))]
+    strings, spans = list(dict.fromkeys(make(150))), make(90)
+    frame = lambda rows: spark.createDataFrame(rows, "row long, doc_id long, start int, end int, value string")
+    free = [s for s in strings if not any(s[0] == p[0] and p[2] < s[3] and s[2] < p[3] for p in spans)]
+    assert sorted(map(tuple, secrets.outside(frame(strings), frame(spans)).collect())) == sorted(free)
+
+
+def test_long_texts_take_seconds(table):
+    import time
+    digests = ", ".join(f"{k * 7919 % 2 ** 31:032x}" for k in range(150_000))  # 5 MB
+    start = time.time()
+    found = secrets.find_secrets(table([(1, digests), (2, "x")])).collect()
+    assert sorted(len(r["spans"]) for r in found) == [0, 150_000]
+    reader = toxicity.Reader({"gorm": 2.0})
+    features = reader.features("you are a gorm. " * 330_000)
+    assert np.isclose(features[toxicity.KINDS.index("insult+aimed")], np.log1p(660_000))
+    assert time.time() - start < 90
+
+
 def test_benchmark_items_exact_and_edited(spark, table, prose):
     items = [(k, prose(35, 100 + k)) for k in range(8)] + [(90, None), (91, ""), (92, "short")]
     edited = items[1][1].replace("e", "E").replace(" ", "  ")
