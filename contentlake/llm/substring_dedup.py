@@ -1,14 +1,21 @@
-"""Passages that repeat across documents, found by content-defined anchors.
+"""Passages that repeat across documents, found by content-defined chunking.
+
+A gear hash rolls over the words of a text, and a chunk ends wherever some of
+its bits are zero. So chunks depend on their own and a few earlier words only,
+and text inserted elsewhere doesn't shift them. Chunks are deduplicated by
+digest over all documents.
 
 A passage repeats if each of its words lies in a window of ``LEAST_WORDS`` words
-that another document has too. A window's anchor is the smallest hash among its
-groups of half as many words. It depends on the window's words only, so equal
-windows have equal anchors wherever they are, and only windows whose anchor
-occurs in several documents need be compared.
-
-Neighbouring windows mostly share their anchor, and such a stretch is one row.
-Where all stretches of an anchor are equal, as inside of long copies, they
-repeat as a whole; else their windows are compared one by one, by digest.
+that another document has too. Equal windows hold the same whole chunks, so
+each window goes by one of them, the one with the smallest digest, and is
+compared only where that chunk occurs in several documents. The few windows
+without a whole chunk go by the smallest hash among their groups of half as
+many words.
+
+Neighbouring windows mostly go by the same chunk, and such a stretch, the chunk
+extended to both sides, is one row. Where all stretches of a chunk are equal,
+as inside of long copies, they repeat as a whole; else their windows are
+compared one by one, by digest.
 """
 
 from __future__ import annotations
@@ -26,7 +33,10 @@ from contentlake.llm.decontamination import group_codes
 
 #: Words from which on a repeated passage counts.
 LEAST_WORDS = 50
+#: A chunk has this many words on average; a power of two.
+CHUNK_WORDS = 8
 
+_WINDOW = 4  # words that decide whether a chunk ends
 _WORD = re.compile(r"[^ \t\n\v\f\r]+")
 
 
@@ -35,23 +45,56 @@ def word_hashes(text: str | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def stretches(words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
-    """(anchor, first window, end) of each stretch of windows with one anchor; a window is named by its first word."""
-    if len(words) < least:
-        return []
+def digest_of(raw: bytes, start: int, end: int) -> int:
+    """A signed 64-bit digest of some words, given the bytes of all words' hashes."""
+    x = xxhash.xxh3_64_intdigest(raw[start * 8:end * 8])
+    return x - (1 << 64) if x >> 63 else x
+
+
+def chunk_ends(gear: np.ndarray) -> np.ndarray:
+    """Where chunks of a text end and the next ones begin; ``gear`` has a random number for each word."""
+    rolled = gear.copy()
+    for k in range(1, _WINDOW):
+        rolled[k:] += gear[:-k] << np.uint64(k)
+    return np.flatnonzero((rolled >> np.uint64(32)) & np.uint64(CHUNK_WORDS - 1) == 0) + 1
+
+
+def smallest_groups(words: np.ndarray, least: int) -> np.ndarray:
+    """For each window of ``least`` words the smallest hash among its groups of half as many."""
     group = max(least // 2, 1)
     low, length, full = group_codes(words, group), 1, least - group + 1
-    while length < full:  # the smallest hash of ever longer parts of the windows
+    while length < full:  # of ever longer parts of the windows
         step = min(length, full - length)
         low, length = np.minimum(low[:-step], low[step:]), length + step
-    starts = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
-    return list(zip(low[starts].view(np.int64).tolist(), starts.tolist(), [*starts[1:].tolist(), len(low)]))
+    return low.view(np.int64)
 
 
-def digest_of(raw: bytes, start: int, end: int) -> int:
-    """A signed 64-bit digest of some words, given the bytes of all words' hashes."""
-    x = xxhash.xxh3_64_intdigest(raw[start * 8:end * 8])
-    return x - (1 << 64) if x >> 63 else x
+def stretches(words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """(anchor, first window, end) of each stretch of windows that go by one chunk or group; a window is named by its first word."""
+    windows = len(words) - least + 1
+    if windows < 1:
+        return []
+    raw, ends = words.tobytes(), chunk_ends(words)
+    digests = np.array([digest_of(raw, a, b) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())] + [0, 0], np.int64)
+    # Windows from one of these places to the next hold the same whole chunks. A chunk's
+    # beginning must be decided by words of the window too.
+    at = np.unique(np.concatenate([[0], ends - _WINDOW + 1, ends - least]))
+    at = at[(at >= 0) & (at < windows)]
+    first, last = np.searchsorted(ends, at + _WINDOW), np.searchsorted(ends, at + least, "right") - 1
+    whole = first < last
+    smallest = np.zeros(len(at), np.int64)
+    if whole.any():
+        smallest[whole] = np.minimum.reduceat(digests, np.column_stack([first[whole], last[whole]]).ravel())[::2]
+    anchors, places = [smallest[whole]], [at[whole]]
+    for k in np.flatnonzero(~whole).tolist():
+        a, b = int(at[k]), int(at[k + 1]) if k + 1 < len(at) else windows
+        anchors.append(smallest_groups(words[a:b - 1 + least], least))
+        places.append(np.arange(a, b))
+    anchor, place = np.concatenate(anchors), np.concatenate(places)
+    order = np.argsort(place, kind="stable")
+    anchor, place = anchor[order], place[order]
+    starts = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    return list(zip(anchor[starts].tolist(), place[starts].tolist(), [*place[starts[1:]].tolist(), windows]))
 
 
 def distinct_windows(raw: bytes, start: int, end: int, least: int) -> list[tuple[int, int, int]]:
