@@ -43,9 +43,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(COLUMNS)
+    """Drop the rows whose text holds a benchmark item.
+
+    Texts go by their hashes, so rows without a ``doc_id`` or with a shared one are judged by themselves.
+    """
+    docs = docs.withColumn("key", F.xxhash64("text"))
+    leaks = decontamination.find_leaks(docs.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    # A stored table has a known size, by which Spark decides whether to shuffle the texts.
+    leaks = stored(leaks.select(F.col("doc_id").alias("key")).distinct(), "leaks")
+    return docs.join(leaks, "key", "left_anti").select(COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

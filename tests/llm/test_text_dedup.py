@@ -159,6 +159,20 @@ def test_short_passages_inside_of_longer_ones(table, prose):
     assert len(found) == 60 and found == plain_passages(docs, 50)
 
 
+def test_every_stage_takes_odd_rows(spark, prose, tmp_path):
+    item = prose(40, 1)
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak, clean = f"{prose(30, 2)} {item} {prose(30, 3)}", [prose(90, 10 + k) for k in range(4)]
+    rows = [(1, leak), (None, leak), (1, clean[0]), (None, clean[1]), (2, clean[2]), (2, clean[2]), (3, None), (4, ""), (5, clean[3] + "\nx")]
+    docs = spark.createDataFrame([(i, t, None if i == 5 else "en", None, None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.drop_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept))) == sorted(map(str, rows[2:]))
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.count() > 0 and stage(spark, docs.filter("doc_id > 9"), str(tmp_path)).count() == 0
+        assert name == "pack sequences" or out.columns == docs.columns
+
+
 def test_one_row_of_each_group_stays(spark, prose):
     texts = [prose(400, 60 + k) for k in range(4)]
     rows = [(9, texts[0]), (4, texts[0]), (4, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3])]
