@@ -18,8 +18,10 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,35 +36,69 @@ SEQUENCE = 4096
 END_ID = 2
 #: Tokens that a fill level spans.
 LEVEL = 64
-#: Words whose ids a Python worker remembers; all of them are forgotten when there are more.
+#: Words whose ids a Python worker remembers; of more, those seen longest ago are forgotten.
 REMEMBERED = 1_500_000
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 _ID = 4  # bytes of a token id
+_NEVER = 1 << 60
+
+
+# A word of Latin letters with ASCII punctuation around it. An apostrophe before letters can split
+# them, and "<|" can begin a special token, so neither may come first.
+_PLAIN = re.compile(r"([!-&(-/:;=-@\[-`{}~]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
+
+class Remembered(dict):
+    """The results of ``find`` for about ``most`` keys; the half that was looked up longest ago is forgotten at a time."""
+
+    def __init__(self, find: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.find, self.half, self.older = find, most // 2, {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        x = self.older.get(key)
+        x = self[key] = self.find(key) if x is None else x
+        return x
 
 
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, with the ids of words remembered.
 
-    For tokenizers that drop white space and never look beyond it, so that a
-    text's ids are those of its words.
+    For tokenizers that drop white space and case, never look beyond white
+    space, and part letters from punctuation. So a text's ids are those of its
+    words, and a plain word's those of its letters between those of its
+    punctuation. The letters skip the tokenizer's own steps before the model.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        from tokenizers import Tokenizer, pre_tokenizers
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.words, self.letters, self.marks = (Remembered(f, REMEMBERED) for f in (self._word, self._letters, self._whole))
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        if not (parts := _PLAIN.fullmatch(word)):
+            return self._whole(word)
+        before, own, after = parts.groups()
+        ids = self.letters[own.lower()]
+        return self.marks[before] + ids + self.marks[after] if before or after else ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list({w for words in split for w in words})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(x.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @functools.lru_cache(maxsize=1)
@@ -76,7 +112,10 @@ class SumOfSquaresPacker:
     def __init__(self, first_id: int = 0, size: int = SEQUENCE, level: int = LEVEL):
         self.size, self.level, self.next_id = size, level, first_id
         self.top = (size - 1) // level
-        self.counts = np.zeros(self.top + 1, np.int64)  # open windows by fill level; [0] stays 0
+        self.counts = [0] * (self.top + 1)  # open windows by fill level; [0] stays 0
+        # How the sum of squares changes if a window leaves a level or comes to it; none come from empty levels.
+        self.gone, self.come = np.full(self.top + 1, _NEVER), np.ones(self.top + 2, np.int64)
+        self.gone[0] = self.come[self.top:] = 0
         self.open: list[list[tuple[int, list]]] = [[] for _ in range(self.top + 1)]  # (fill, pieces) by level
         self.nearly_full: list[tuple[int, list]] = []
 
@@ -89,16 +128,17 @@ class SumOfSquaresPacker:
             offset += n
         self.next_id += 1
 
+    def _count(self, level: int, more: int) -> None:
+        n = self.counts[level] = self.counts[level] + more
+        self.gone[level], self.come[level] = 1 - 2 * n if n else _NEVER, 2 * n + 1
+
     def _choose(self, n: int) -> int:
         """The level whose window takes the next ``n`` tokens; 0 for a new window."""
-        from_level = np.arange(min((self.size - n) // self.level, self.top - 1) + 1)
-        to_level = (from_level * self.level + n) // self.level
-        counts = self.counts
-        gone = np.where(from_level > 0, 1 - 2 * counts[from_level], 0)
-        come = np.where(to_level < self.top, 2 * counts[np.minimum(to_level, self.top)] + 1, 0)
-        change = gone + come + np.where((to_level == from_level) & (from_level > 0), -2, 0)
-        change[1:][counts[from_level[1:]] == 0] = np.iinfo(np.int64).max
-        return int(np.argmin(change[::-1]) * -1 + len(change) - 1)  # of equal ones the fullest
+        levels, up = min((self.size - n) // self.level, self.top - 1) + 1, n // self.level
+        change = self.gone[:levels] + self.come[up:up + levels]
+        if not up:  # the window leaves a level and comes back to it
+            change[1:] -= 2
+        return levels - 1 - int(change[::-1].argmin())  # of equal ones the fullest
 
     def add(self, doc_id: int | None, ids: bytes) -> Iterator[dict]:
         total, at = len(ids) // _ID, 0
@@ -115,7 +155,7 @@ class SumOfSquaresPacker:
                 fill, pieces = self.nearly_full.pop()
             elif h := self._choose(total - at):
                 fill, pieces = self.open[h].pop()
-                self.counts[h] -= 1
+                self._count(h, -1)
             else:
                 fill, pieces = 0, []
             n = min(total - at, self.size - fill)
@@ -128,7 +168,7 @@ class SumOfSquaresPacker:
             else:
                 # Windows below the first level count with it, as they are partially filled too.
                 self.open[max(h, 1)].append((fill, pieces))
-                self.counts[max(h, 1)] += 1
+                self._count(max(h, 1), 1)
 
     def close(self) -> Iterator[dict]:
         """Finish what is still open, without padding."""

@@ -36,6 +36,34 @@ def test_equal_texts_share_a_shard_and_slots_have_no_gaps(table, prose):
     assert sharding.shard_documents(table([(1, "x")]).filter("doc_id > 1")).count() == 0
 
 
+def test_words_have_the_ids_that_the_tokenizer_gives_them(monkeypatch):
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(packing, "REMEMBERED", 500)  # so that words are forgotten
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        definition = f.read()
+    rng = np.random.default_rng(1)
+    signs = list("aBsTÉß'ßÀ<|>.,!\u0301ΣİK1_-`~\"ÿ×÷ªº\u00ad")
+    texts = ["".join(rng.choice(signs, rng.integers(1, 7))) for _ in range(8000)] + ["<|endoftext|>", "a<|endoftext|>", "'s", "it's", "'say", "``x", ""]
+    own, plain = packing.WordTokenizer(definition), Tokenizer.from_str(definition)
+    assert own.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_documents_go_where_the_sum_of_squares_is_least():
+    rng, packer = np.random.default_rng(2), packing.SumOfSquaresPacker(0, 256, 16)
+
+    def cost(level, n):
+        counts, to = list(packer.counts), (level * 16 + n) // 16
+        counts[level] -= level > 0
+        if to < packer.top:
+            counts[to] += 1
+        return sum(c * c for c in counts)
+
+    for k, n in enumerate(rng.integers(1, 256, 2000).tolist()):
+        costs = {h: cost(h, n) for h in range(min((256 - n) // 16, packer.top - 1) + 1) if h == 0 or packer.counts[h]}
+        assert packer._choose(n) == max(h for h, c in costs.items() if c == min(costs.values()))
+        list(packer.add(k, bytes(4 * n)))
+
+
 def test_packed_pieces_give_back_every_document(table, prose):
     from tokenizers import Tokenizer
     docs = [(k, prose(int(3 ** (k % 8)), k)) for k in range(60)] + [(100, None), (101, ""), (102, "it's  <|endoftext|>á\tΣ Ab.\r\n,"), (None, "x")]
