@@ -75,9 +75,10 @@ def stretches(words: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     if windows < 1:
         return []
     raw, ends = words.tobytes(), chunk_ends(words)
-    digests = np.array([digest_of(raw, a, b) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())] + [0, 0], np.int64)
-    # Windows from one of these places to the next hold the same whole chunks. A chunk's
-    # beginning must be decided by words of the window too.
+    # A chunk counts with the words that decide its beginning. So even the shortest are rare, and
+    # they depend on words of the window only.
+    digests = np.array([digest_of(raw, max(a - _WINDOW, 0), b) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())] + [0, 0], np.int64)
+    # Windows from one of these places to the next hold the same whole chunks.
     at = np.unique(np.concatenate([[0], ends - _WINDOW + 1, ends - least]))
     at = at[(at >= 0) & (at < windows)]
     first, last = np.searchsorted(ends, at + _WINDOW), np.searchsorted(ends, at + least, "right") - 1
