@@ -15,6 +15,8 @@ whole in one; bands that reach the bound are verified by aligning the item
 with the region within the band's diagonals. Passages are looked for among the
 groups of their item, so they need no groups of their own.
 
+Items of fewer than ``q`` characters are looked for as exact words.
+
 Benchmark items are read in blocks of bounded size, each compared with all
 documents. Neither documents nor their groups are shuffled.
 """
@@ -63,6 +65,10 @@ def fold(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return (x[:-1], at[:-1]) if len(x) and x[-1] == 32 else (x, at)
 
 
+def as_text(x: np.ndarray) -> str:
+    return x.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 def group_codes(x: np.ndarray, q: int = GROUP) -> np.ndarray:
     """A 64-bit hash of every group of ``q`` neighbouring characters."""
     if len(x) < q:
@@ -119,11 +125,17 @@ class ItemIndex:
     item_of: np.ndarray
     place_of: np.ndarray
     seen: np.ndarray
+    short: dict[int, dict[str, list[int | None]]]
 
     @classmethod
     def build(cls, items: list[tuple[int | None, str | None]], q: int = GROUP, rate: float = EDIT_RATE) -> ItemIndex:
-        """Items with fewer than ``q`` compared characters can't be told from chance and are left out."""
-        folded = [(i, x) for i, t in items if len(x := fold(t)[0]) >= q]
+        """Items with fewer than ``q`` compared characters share no groups; they are kept by their words."""
+        every_item = [(i, fold(t)[0]) for i, t in items]
+        folded = [(i, x) for i, x in every_item if len(x) >= q]
+        short: dict[int, dict[str, list[int | None]]] = {}
+        for i, x in every_item:
+            if 0 < len(x) < q:
+                short.setdefault(int((x == 32).sum()) + 1, {}).setdefault(as_text(x), []).append(i)
         size = np.array([len(x) for _, x in folded], np.int64)
         parts = [passages(x, q, rate) for _, x in folded]
         codes = [group_codes(x, q) for _, x in folded] or [np.empty(0, np.uint64)]
@@ -135,7 +147,19 @@ class ItemIndex:
                    np.array([p[:, 2].max(initial=0) for p in parts], np.int64),
                    np.array([p[:, 3].min(initial=1 << 40) for p in parts], np.int64), every[order],
                    np.repeat(np.arange(len(folded)), [len(c) for c in codes][:len(folded)])[order],
-                   np.concatenate([np.arange(len(c)) for c in codes])[order], seen)
+                   np.concatenate([np.arange(len(c)) for c in codes])[order], seen, short)
+
+    def find_short(self, x: np.ndarray, places: np.ndarray) -> list[tuple[int | None, int, int, int]]:
+        """The first place of each short item, in the form of ``find``."""
+        if not self.short or not len(x):
+            return []
+        words, starts, found = as_text(x).split(" "), np.append(0, np.flatnonzero(x == 32) + 1), {}
+        for n, phrases in self.short.items():
+            for at in range(len(words) - n + 1):
+                phrase = " ".join(words[at:at + n])
+                if phrase in phrases and phrase not in found:
+                    found[phrase] = int(places[starts[at]]), int(places[starts[at] + len(phrase) - 1]) + 1
+        return [(i, *found[p], 0) for phrases in self.short.values() for p in phrases if p in found for i in phrases[p]]
 
     def hits(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(item, place in the item, diagonal) of the shared groups, for items that share enough of them."""
@@ -154,9 +178,10 @@ class ItemIndex:
         If the item isn't there whole, this is the region of its best passage.
         """
         x, places = fold(text)
+        short = self.find_short(x, places)
         item, place, diagonal = self.hits(group_codes(x, q))
         if not len(item):
-            return []
+            return short
         best: dict[int, tuple[int, int, int]] = {}
         for i, low, high in bands(item, diagonal, self.edits, self.bounds):
             if found := align(self.texts[i], x, low, high, int(self.edits[i])):
@@ -171,7 +196,7 @@ class ItemIndex:
             for a, b, most in zip(start[good].tolist(), end[good].tolist(), edits[good].tolist()):
                 if found := align(self.texts[i][a:b], x, low + a, high + a, most):
                     parts[i] = min(parts.get(i, found), found)
-        return [(self.ids[i], int(places[a]), int(places[b - 1]) + 1, e) for i, (e, a, b) in sorted((parts | best).items())]
+        return short + [(self.ids[i], int(places[a]), int(places[b - 1]) + 1, e) for i, (e, a, b) in sorted((parts | best).items())]
 
 
 def align(item: np.ndarray, x: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
@@ -208,7 +233,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rate: float = EDIT_RATE, q: in
     """Every document and benchmark item that occurs in it, whole or in part, see ``LEAKS``; ``start`` and ``end`` count characters.
 
     ``items`` has ``item_id`` and ``text``. Null and empty texts hold nothing
-    and occur nowhere, nor do items shorter than ``q`` compared characters.
+    and occur nowhere. Items shorter than ``q`` compared characters must be
+    there word by word.
     Repeated rows of either side give repeated results; empty tables none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlake.llm.common import documents, join_lookup, map_rows, stored
-from contentlake.llm.components import connected_components
+from contentlake.operators.groups import connected_groups
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -204,9 +204,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     """
     prints = stored(fingerprints(docs, words), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    parts_of = connected_components(near_links(distinct, max_bits, parts))
+    parts_of = connected_groups(near_links(distinct, max_bits, parts))
     groups = stored(distinct.join(parts_of, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")), "fingerprint-groups")
+        "fp", "first", F.coalesce("group", "fp").alias("component")), "fingerprint-groups")
     named = join_lookup(groups, groups.groupBy("component").agg(F.min("first").alias("component_id")), "component")
     return join_lookup(prints, named.select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 

@@ -8,8 +8,8 @@ point itself, which leaves edges in diverse directions. The neighbours get an
 edge back, pruned alike.
 
 A query searches each shard by beam search: the nearest points seen so far are
-expanded until all of them have been. Queries come in blocks, and every block
-meets every shard in a task of its own.
+expanded until all of them have been. A shard stays in its task, where the
+queries come to it block by block; graphs, much larger than queries, are moved once.
 """
 
 from __future__ import annotations
@@ -163,14 +163,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks = (queries.withColumn("size", F.size("embedding"))
               .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(max(1, round(queries.count() / BLOCK)))))
               .groupBy("size", "block").agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries")))
-    blocks = stored(blocks.join(index.select("size", "shard"), "size"), "query-blocks")
-
-    def search(pairs: list[dict]) -> Iterator[dict]:
-        for r in pairs:
-            own = pickle.loads(r["index"])
-            points, ids = own["points"], own["ids"]
+    blocks = stored(blocks, "query-blocks")
+    # Sorted by block, each shard's graph (no block) comes before its queries.
+    shards = index.select("size", "shard", F.lit(None).cast("long").alias("block"), "index", F.lit(None).cast(blocks.schema["queries"].dataType).alias("queries"))
+    asked = blocks.join(index.select("size", "shard"), "size").select("size", "shard", "block", F.lit(None).cast("binary").alias("index"), "queries")
+    work = shards.unionByName(asked).repartition(max(1, index.count()), "size", "shard").sortWithinPartitions("size", "shard", "block")
+    held = {}  # the shard that a task is at
+
+    def search(rows: list[dict]) -> Iterator[dict]:
+        for r in rows:
+            if r["index"] is not None:
+                held.update(pickle.loads(r["index"]))
+                continue
+            points, ids = held["points"], held["ids"]
             asked = np.array([q["embedding"] for q in r["queries"]])
-            found, _ = beam_search(points.astype(np.float32), own["graph"], asked.astype(np.float32), SEARCH_BEAM)
+            found, _ = beam_search(points.astype(np.float32), held["graph"], asked.astype(np.float32), SEARCH_BEAM)
             for q, x, near in zip(r["queries"], asked, found):
                 near = near[near >= 0]
                 score = np.sqrt(((points[near] - x) ** 2).sum(axis=1))
@@ -178,8 +185,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 for s, i in hits[:k]:
                     yield {"query_id": q["vec_id"], "vec_id": i, "score": s}
 
-    pairs = index.join(blocks, ["size", "shard"]).select("index", "queries").repartition(max(1, blocks.count()))
-    hits = map_rows(pairs, search, "query_id long, vec_id long, score double")
+    hits = map_rows(work.select("index", "queries"), search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return hits.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from contentlake.llm import line_dedup, simhash_dedup, substring_dedup
-from contentlake.llm.components import connected_components
+from contentlake.operators.groups import connected_groups
 
 
 def by_id(df):
@@ -75,14 +75,18 @@ def test_links_of_close_fingerprints(spark, monkeypatch, most, largest):
             base ^= sum(1 << int(b) for b in set(rng.integers(0, 64, rng.integers(1, 4))))
     signed = [x - (1 << 64) if x >> 63 else x for x in sorted(prints)]
     distinct = spark.createDataFrame([(x,) for x in signed], "fp long")
-    found = {r["node"]: r["component"] for r in connected_components(simhash_dedup.near_links(distinct, most)).collect()}
+    found = {r["node"]: r["group"] for r in connected_groups(simhash_dedup.near_links(distinct, most)).collect()}
     assert {x: found.get(x, x) for x in signed} == plain_components([(x, x) for x in signed], most)
 
 
-def test_long_chains_are_one_component(spark):
-    links = spark.createDataFrame([(k, k + 1) for k in range(100, 180)] + [(5, 5), (7, 6)], "a long, b long")
-    found = {r["node"]: r["component"] for r in connected_components(links).collect()}
-    assert found == {k: 100 for k in range(100, 181)} | {6: 6, 7: 6}
+def test_chains_of_near_duplicates_take_few_rounds(spark, monkeypatch):
+    from contentlake.operators import groups
+    rounds, look = [], groups._content
+    monkeypatch.setattr(groups, "_content", lambda edges: rounds.append(1) or look(edges))
+    order = np.random.default_rng(3).permutation(1000).tolist()  # numbered without regard to the chain
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {r["group"] for r in groups.connected_groups(links).collect()} == {0}
+    assert len(rounds) <= 12
 
 
 def test_fingerprint_of_a_plain_definition(prose):

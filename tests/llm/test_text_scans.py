@@ -126,7 +126,7 @@ def test_benchmark_items_exact_and_edited(spark, table, prose):
     docs = table([(1, f"{prose(50, 1)} {items[0][1]} {prose(50, 2)}"), (2, f"{prose(9, 3)}. {edited}"), (3, prose(900, 4)), (4, None), (5, ""), (6, "short"),
                   (7, items[2][1][:len(items[2][1]) // 2]), (8, items[3][1] + "\n" + items[4][1])])
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 0), (2, 1), (8, 3), (8, 4)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 0), (2, 1), (6, 92), (8, 3), (8, 4)]
     exact = found.filter("doc_id = 1").first()
     assert docs.filter("doc_id = 1").first()["text"][exact["start"]:exact["end"]] == items[0][1] and exact["edits"] == 0
     assert decontamination.find_leaks(docs, spark.createDataFrame([], "item_id long, text string")).count() == 0
@@ -167,3 +167,10 @@ def test_banded_alignment_finds_the_fewest_edits(seed):
     best = min(edit_distance(item, text[a:b]) for a in range(5, 16) for b in range(len(text) - 16, len(text) - 4))
     edits, start, end = decontamination.align(item, text, 4, 16, 10)
     assert edits == best == edit_distance(item, text[start:end])
+
+
+def test_short_benchmark_items_are_exact_words(spark, table):
+    items = spark.createDataFrame([(1, "Is it 7?"), (2, "yes"), (3, "yes"), (4, " .. "), (5, "")], "item_id long, text string")
+    docs = table([(1, "Well: is   IT, 7 or yes?"), (2, "eyes, yesterday, is it 70"), (3, "yes"), (4, None)])
+    found = {(r["doc_id"], r["item_id"], r["start"], r["end"], r["edits"]) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(1, 1, 6, 16, 0), (1, 2, 20, 23, 0), (1, 3, 20, 23, 0), (3, 2, 0, 3, 0), (3, 3, 0, 3, 0)}
