@@ -24,7 +24,7 @@ from contentlake.functions.text import (LEGACY_BODY_RULES, Rule, apply_rules,
 from contentlake.functions.uids import ZERO_UID, clean_uid
 from contentlake.operators.attributes import name_dictionary
 from contentlake.plans.catalog import (CATALOG_TABLES, alias_index, do_update_flag,
-                                       pages_with_attributes, split_position)
+                                       pages_with_attributes, reference_key, split_position)
 from contentlake.session import materialize
 from contentlake.sources.tables import read_tables
 
@@ -159,8 +159,8 @@ def migration_plan(tables: dict[str, DataFrame], options: MigrationOptions = Mig
 
     app = F.col("app_uid")
     app_is_uid = app.rlike("^0[xX][0-9a-fA-F]{32}$")
-    x = (base.withColumn("__rk", name_key(F.col("replace_alias")))
-         .withColumn("__dk", name_key(F.substring_index(F.col("default_position"), ":", 1)))
+    x = (base.withColumn("__rk", reference_key(F.col("replace_alias")))
+         .withColumn("__dk", reference_key(F.substring_index(F.col("default_position"), ":", 1)))
          .join(parent_lk, (F.col("parent") == F.col("__pid")) & (F.col("parent") > 0), "left")
          .join(rep_lk, "__rk", "left")
          .join(dfl_lk, "__dk", "left")
@@ -204,8 +204,13 @@ def migrate_pages(tables: dict[str, DataFrame], options: MigrationOptions = Migr
     pages = tables["site_content"].select(
         "id", "pagetitle", "description", "introtext", "alias", "menuindex", "hidemenu", "content",
         "createdon", "editedon", "createdby", "editedby", "published")
-    j = pages.join(kept, "id")
-    j = map_audit_users(j, tables["cms_users"], tables["platform_users"])
+    # Users are looked up for ids alone: an editor of many pages brings no page bodies into one task.
+    editors = pages.select("id", F.col("createdby").alias("__creator"), F.col("editedby").alias("__editor")).distinct()
+    kept = map_audit_users(kept.join(editors, "id"), tables["cms_users"], tables["platform_users"],
+                           (("__creator", "created_by_user_oid"), ("__editor", "modified_by_user_oid")))
+    kept = kept.withColumnRenamed("id", "__id")
+    j = pages.join(kept, (F.col("id") == F.col("__id")) & F.col("createdby").eqNullSafe(F.col("__creator"))
+                   & F.col("editedby").eqNullSafe(F.col("__editor")))
     out = j.select(
         "oid",
         F.left(F.col("pagetitle"), F.lit(50)).alias("name"),
