@@ -38,6 +38,9 @@ PAGE_DEFINITION = T.StructType([T.StructField(n, t) for n, t in (
     ("alias", S), ("parent_alias", S), ("menu_index", I), ("menu_visible", B), ("name", S),
     ("description", S), ("intro", S), ("contents", S), ("uid", S), ("app_uid", S), ("replace_alias", S))])
 
+# Definition fields that may be long.
+DEFINITION_TEXTS = ("name", "description", "intro", "contents")
+
 # Definition fields stored as page attributes, by attribute column name.
 DEFINITION_ATTRIBUTES = {"uid": "uid", "app_uid": "app_uid", "replace_alias": "replace_alias"}
 
@@ -98,21 +101,24 @@ def create_pages(tables: dict[str, DataFrame], definitions: DataFrame, root_id:
     defs = append_ids(definitions.select(*PAGE_DEFINITION.fieldNames()),
                       [name_key(F.col("alias")).asc_nulls_first(), F.col("name").asc_nulls_first(),
                        F.col("contents").asc_nulls_first(), F.col("parent_alias").asc_nulls_first()], 0, "def_no")
+    # Texts are kept aside until each new page is complete, so they move only once more.
+    texts = defs.select("def_no", *DEFINITION_TEXTS)
+    short = defs.drop(*DEFINITION_TEXTS)
     k = name_key(F.col("alias"))
     existing = tables["site_content"].select(name_key(F.col("alias")).alias("__k")).distinct()
-    first = defs.groupBy(k.alias("__k")).agg(F.min("def_no").alias("__first"))
-    x = (defs.withColumn("__k", k).join(first, "__k", "left")
+    first = short.groupBy(k.alias("__k")).agg(F.min("def_no").alias("__first"))
+    x = (short.withColumn("__k", k).join(first, "__k", "left")
          .join(existing.withColumn("__taken", F.lit(True)), "__k", "left"))
     reason = (F.when(F.col("__k").isNull() | (F.col("__k") == ""), F.lit("missing_alias"))
               .when(F.col("__taken"), F.lit("alias_exists"))
               .when(F.col("def_no") != F.col("__first"), F.lit("alias_repeated")))
     x = materialize(x.withColumn("reason", reason))
-    valid = x.where(F.col("reason").isNull()).select(*PAGE_DEFINITION.fieldNames(), "def_no")
+    valid = x.where(F.col("reason").isNull()).select("def_no", "alias", "parent_alias")
     tree = batch_parents(valid)
     x = x.join(tree, "def_no", "left").withColumn(
         "reason", F.coalesce(F.col("reason"), F.when(F.col("status") == "cycle", F.lit("parent_cycle"))))
     x = materialize(x)
-    rejected = x.where(F.col("reason").isNotNull()).select(*PAGE_DEFINITION.fieldNames(), "reason")
+    rejected = x.where(F.col("reason").isNotNull()).join(texts, "def_no").select(*PAGE_DEFINITION.fieldNames(), "reason")
     ok = x.where(F.col("reason").isNull())
 
     pages, values, links = tables["site_content"], tables["site_tmplvar_contentvalues"], tables["document_groups"]
@@ -128,25 +134,24 @@ def create_pages(tables: dict[str, DataFrame], definitions: DataFrame, root_id:
         ok.join(ids, "def_no").join(inherited, "top_def").join(parent_ids, "parent_def", "left")
         .withColumn("parent_id", F.coalesce("__inner_parent", "__outer_parent")))
 
+    attr = attribute_rows(numbered, tables["site_tmplvars"], DEFINITION_ATTRIBUTES)
+    attr = append_ids(attr, ["contentid", "tmplvarid"], max_value(values, "id"), "id")
+    group_rows = numbered.select(F.col("id").alias("document"), F.explode("groups").alias("document_group"))
+    group_rows = append_ids(group_rows, ["document", "document_group"], max_value(links, "id"), "id")
+    new_links = group_rows.select(*DOCUMENT_GROUPS.fieldNames())
+
+    new_ids = numbered.select("id", F.lit(0).alias("privateweb"), F.lit(0).alias("privatemgr"))
+    flags = page_privacy_flags(new_ids, new_links, tables["documentgroup_names"]).select("id", "privateweb", "privatemgr")
     now = F.unix_seconds(F.current_timestamp())
-    new_pages = numbered.select(
+    created = numbered.join(flags, "id").join(texts, "def_no").select(
         "id", F.col("parent_id").alias("parent"), "alias", F.col("name").alias("pagetitle"), "description",
         F.col("intro").alias("introtext"), F.col("contents").alias("content"), "template",
         F.coalesce("menu_index", F.lit(0)).alias("menuindex"),
         F.when(F.coalesce("menu_visible", F.lit(True)), 0).otherwise(1).alias("hidemenu"),
-        "published", F.lit(0).alias("deleted"), F.lit(0).alias("privateweb"), F.lit(0).alias("privatemgr"),
+        "published", F.lit(0).alias("deleted"), "privateweb", "privatemgr",
         now.alias("createdon"), F.lit(0).cast("long").alias("editedon"),
         F.lit(0).cast("long").alias("createdby"), F.lit(0).cast("long").alias("editedby"))
-    new_pages = new_pages.select(*[F.col(f.name).cast(f.dataType) for f in SITE_CONTENT])
-    attr = attribute_rows(numbered, tables["site_tmplvars"], DEFINITION_ATTRIBUTES)
-    attr = append_ids(attr, ["contentid", "tmplvarid"], max_value(values, "id"), "id")
-    group_rows = numbered.select(F.col("id").alias("document"), F.explode("groups").alias("document_group"))
-    group_rows = append_ids(group_rows, ["document", "document_group"], max_value(links, "id"), "id")
-    new_links = group_rows.select(*DOCUMENT_GROUPS.fieldNames())
-
-    flags = page_privacy_flags(new_pages, new_links, tables["documentgroup_names"])
-    created = (new_pages.drop("privateweb", "privatemgr").join(flags.select("id", "privateweb", "privatemgr"), "id")
-               .select(*SITE_CONTENT.fieldNames()))
+    created = created.select(*[F.col(f.name).cast(f.dataType) for f in SITE_CONTENT])
     return {"site_content": pages.unionByName(created),
             "site_tmplvar_contentvalues": values.unionByName(attr.select(*SITE_TMPLVAR_CONTENTVALUES.fieldNames())),
             "document_groups": links.unionByName(new_links),
