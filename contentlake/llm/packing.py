@@ -36,8 +36,8 @@ SEQUENCE = 4096
 END_ID = 2
 #: Tokens that a fill level spans.
 LEVEL = 64
-#: Words whose ids a Python worker remembers; of more, those seen longest ago are forgotten.
-REMEMBERED = 1_500_000
+#: Words whose ids a Python worker remembers, in about 100 MB; of more, those seen longest ago are forgotten.
+REMEMBERED = 600_000
 
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -73,13 +73,14 @@ class WordTokenizer:
     space, and part letters from punctuation. So a text's ids are those of its
     words, and a plain word's those of its letters between those of its
     punctuation. The letters skip the tokenizer's own steps before the model.
+    Words, letters and punctuation are remembered together, each text once.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer, pre_tokenizers
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
-        self.words, self.letters, self.marks = (Remembered(f, REMEMBERED) for f in (self._word, self._letters, self._whole))
+        self.words = Remembered(self._word, REMEMBERED)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelling = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
 
@@ -94,8 +95,9 @@ class WordTokenizer:
         if not (parts := _PLAIN.fullmatch(word)):
             return self._whole(word)
         before, own, after = parts.groups()
-        ids = self.letters[own.lower()]
-        return self.marks[before] + ids + self.marks[after] if before or after else ids
+        if word == (letters := own.lower()):
+            return self._letters(word)
+        return self.words[before] + self.words[letters] + self.words[after]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))) for t in texts]

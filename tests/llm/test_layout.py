@@ -48,6 +48,16 @@ def test_words_have_the_ids_that_the_tokenizer_gives_them(monkeypatch):
     assert own.encode(texts) == [np.array(x.ids, "<u4").tobytes() for x in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_and_their_letters_share_one_bound(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 1000)
+    with open(packing.default_tokenizer(), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    names = ["".join(chr(97 + k // 26 ** i % 26) for i in range(3)) for k in range(3000)]
+    tokenizer.encode([" ".join(f"({name}," for name in names)])
+    kept = [x for x in vars(tokenizer).values() if isinstance(x, packing.Remembered)]
+    assert sum(len(x) + len(x.older) for x in kept) <= 1010
+
+
 def test_documents_go_where_the_sum_of_squares_is_least():
     rng, packer = np.random.default_rng(2), packing.SumOfSquaresPacker(0, 256, 16)
 
