@@ -53,6 +53,10 @@ BODY_OVERRIDES: tuple[tuple[str, str | None], ...] = (
 )
 
 
+#: Pages whose bodies meet in one task, about; more pages make more tasks than the session's shuffle partitions.
+PAGES_A_TASK = 50_000
+
+
 @dataclass(frozen=True)
 class MigrationOptions:
     excluded_titles: Sequence[str] = EXCLUDED_TITLES
@@ -208,9 +212,12 @@ def migrate_pages(tables: dict[str, DataFrame], options: MigrationOptions = Migr
     editors = pages.select("id", F.col("createdby").alias("__creator"), F.col("editedby").alias("__editor")).distinct()
     kept = map_audit_users(kept.join(editors, "id"), tables["cms_users"], tables["platform_users"],
                            (("__creator", "created_by_user_oid"), ("__editor", "modified_by_user_oid")))
-    kept = kept.withColumnRenamed("id", "__id")
-    j = pages.join(kept, (F.col("id") == F.col("__id")) & F.col("createdby").eqNullSafe(F.col("__creator"))
-                   & F.col("editedby").eqNullSafe(F.col("__editor")))
+    pages = pages.withColumn("__page", F.struct("id", "createdby", "editedby"))
+    kept = kept.withColumn("__page", F.struct("id", F.col("__creator").alias("createdby"), F.col("__editor").alias("editedby"))).drop("id")
+    tasks = -(-plan.count() // PAGES_A_TASK)
+    if tasks > int(plan.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        pages, kept = pages.repartition(tasks, "__page"), kept.repartition(tasks, "__page")
+    j = pages.join(kept, "__page")
     out = j.select(
         "oid",
         F.left(F.col("pagetitle"), F.lit(50)).alias("name"),
@@ -253,10 +260,10 @@ def write_migrated_pages(spark: SparkSession, tables: dict[str, DataFrame], targ
     if path_exists(spark, target):
         existing = spark.read.schema(PLATFORM_PAGE).parquet(target).select("oid")
         new = new.join(existing, "oid", "left_anti")
-    new = materialize(new.select(*[F.col(f.name).cast(f.dataType) for f in PLATFORM_PAGE]))
-    write_table(new, target, "append")
+    added = new.select("oid").count()  # of the pages' keys alone, so that their bodies are moved once
+    write_table(new.select(*[F.col(f.name).cast(f.dataType) for f in PLATFORM_PAGE]), target, "append")
     write_table(result.dropped, dropped_target, "overwrite")
-    return new.count()
+    return added
 
 
 # ---------------------------------------------------------------- body jobs

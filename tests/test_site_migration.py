@@ -49,3 +49,12 @@ def test_migration_of_a_site(spark, tmp_path, monkeypatch, empty_store):
     again, report = site_migration.migrate_site(spark, left, str(tmp_path / "again"))
     assert rows(again) == found
     assert {r["rows_changed"] for r in report.where("step != 'move_pages'").collect()} == {0}
+
+
+def test_more_pages_meet_their_bodies_in_more_tasks(spark, monkeypatch):
+    tables = read_tables(spark, os.path.join(data_root(), "sf0.001"), site_migration.SITE_TABLES)
+    few = migration.migrate_pages(tables).pages
+    monkeypatch.setattr(migration, "PAGES_A_TASK", 10)
+    many = migration.migrate_pages(tables).pages
+    assert many.rdd.getNumPartitions() == -(-tables["site_content"].count() // 10) > 8
+    assert rows(many) == rows(few)
